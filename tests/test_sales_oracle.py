@@ -1,0 +1,19 @@
+"""Sales marts against independent DuckDB queries at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from erp_marts.plans import sales
+from erp_marts.sources.tables import Tables
+from tests.oracle import assert_same, read_sql
+
+CASES = [
+    ("sales_detail", lambda t: sales.sales_detail(t)),
+]
+
+
+@pytest.mark.parametrize("name,build", CASES, ids=[c[0] for c in CASES])
+def test_matches_oracle(spark, sf001, duck, name, build):
+    df = build(Tables(spark, sf001))
+    assert assert_same(df, duck, read_sql(name)) > 0
