@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erp_marts.plans import sales
+from erp_marts.plans import dimensions, finance, inventory, sales, staging, targets, workforce
 from erp_marts.sources.tables import Tables
 
 
@@ -73,3 +73,220 @@ def approx_active_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_line_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return sales.approx_line_value_quantiles(_t(spark, base))
+
+
+def sales_detail_refresh(spark: SparkSession, base: str, runs=("2024-07-01", "2025-01-01"),
+                         table: str | None = None) -> DataFrame:
+    return staging.sales_detail_refresh(_t(spark, base), runs, table)
+
+
+def sales_by_customer_class(spark: SparkSession, base: str) -> DataFrame:
+    return targets.sales_by_customer_class(_t(spark, base))
+
+
+# -- targets -----------------------------------------------------------------
+
+def sales_vs_target_base(spark: SparkSession, base: str) -> DataFrame:
+    return targets.sales_vs_target_base(_t(spark, base))
+
+
+def target_attainment(spark: SparkSession, base: str, as_of="2024-11-15", excluded=()) -> DataFrame:
+    return targets.target_attainment(_t(spark, base), as_of, excluded)
+
+
+def quarter_progress(spark: SparkSession, base: str, month="2024-11-01", allowed_emails=None,
+                     excluded=()) -> DataFrame:
+    return targets.quarter_progress(_t(spark, base), month, allowed_emails, excluded)
+
+
+def dealer_attainment_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return targets.dealer_attainment_monthly(_t(spark, base))
+
+
+# -- dimensions --------------------------------------------------------------
+
+def dim_product(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.dim_product(_t(spark, base))
+
+
+def dim_merchant(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.dim_merchant(_t(spark, base))
+
+
+def dim_salesperson(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.dim_salesperson(_t(spark, base))
+
+
+def dim_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.dim_warehouse(_t(spark, base))
+
+
+def dim_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.dim_calendar(_t(spark, base))
+
+
+# -- finance -----------------------------------------------------------------
+
+def partner_aging(spark: SparkSession, base: str, as_of="2024-06-30") -> DataFrame:
+    return finance.partner_aging(_t(spark, base), as_of)
+
+
+def overdue_balances(spark: SparkSession, base: str, as_of="2025-01-01") -> DataFrame:
+    return finance.overdue_balances(_t(spark, base), as_of)
+
+
+def partner_balances(spark: SparkSession, base: str, mode: str = "nonzero") -> DataFrame:
+    return finance.partner_balances(_t(spark, base), mode)
+
+
+def partner_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    return finance.partner_balance_check(_t(spark, base))
+
+
+def customer_payment_days(spark: SparkSession, base: str) -> DataFrame:
+    return finance.customer_payment_days(_t(spark, base))
+
+
+def journal_detail(spark: SparkSession, base: str) -> DataFrame:
+    return finance.journal_detail(_t(spark, base))
+
+
+def trial_balance(spark: SparkSession, base: str, prefix="1", lo="2024-01-01", hi="2024-12-31") -> DataFrame:
+    return finance.trial_balance(_t(spark, base), prefix, lo, hi)
+
+
+def receivable_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    return finance.receivable_rollforward(_t(spark, base))
+
+
+def vat_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return finance.vat_reconciliation(_t(spark, base))
+
+
+def period_kpis(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    return finance.period_kpis(_t(spark, base), year)
+
+
+def balance_sheet(spark: SparkSession, base: str) -> DataFrame:
+    return finance.balance_sheet(_t(spark, base))
+
+
+def income_statement(spark: SparkSession, base: str) -> DataFrame:
+    return finance.income_statement(_t(spark, base))
+
+
+def cash_flow(spark: SparkSession, base: str) -> DataFrame:
+    return finance.cash_flow(_t(spark, base))
+
+
+def warehouse_journal(spark: SparkSession, base: str) -> DataFrame:
+    return finance.warehouse_journal(_t(spark, base))
+
+
+# -- purchasing and inventory ------------------------------------------------
+
+def purchase_detail(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.purchase_detail(_t(spark, base))
+
+
+def landed_cost(spark: SparkSession, base: str, lo="2024-01-01", hi="2024-12-31") -> DataFrame:
+    return inventory.landed_cost(_t(spark, base), lo, hi)
+
+
+def inventory_movements(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.inventory_movements(_t(spark, base))
+
+
+def inventory_on_hand(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.inventory_on_hand(_t(spark, base))
+
+
+def stock_age(spark: SparkSession, base: str, run_ts="2025-01-01 12:00:00") -> DataFrame:
+    return inventory.stock_age(_t(spark, base), run_ts)
+
+
+def serial_movements(spark: SparkSession, base: str, as_of="2025-01-01") -> DataFrame:
+    return inventory.serial_movements(_t(spark, base), as_of)
+
+
+def serial_current_location(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.serial_current_location(_t(spark, base))
+
+
+def document_chain_root(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.document_chain_root(_t(spark, base))
+
+
+# -- workforce ---------------------------------------------------------------
+
+def daily_attendance(spark: SparkSession, base: str) -> DataFrame:
+    return workforce.daily_attendance(_t(spark, base))
+
+
+def monthly_timesheet(spark: SparkSession, base: str, as_of="2024-11-16") -> DataFrame:
+    return workforce.monthly_timesheet(_t(spark, base), as_of)
+
+
+def attendance_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    return workforce.attendance_exceptions(_t(spark, base))
+
+
+def earliest_attendance_rows(spark: SparkSession, base: str) -> DataFrame:
+    return workforce.earliest_attendance_rows(_t(spark, base))
+
+
+def login_activity(spark: SparkSession, base: str) -> DataFrame:
+    return workforce.login_activity(_t(spark, base))
+
+
+# -- staging and loads -------------------------------------------------------
+
+def stage_doc_headers(spark: SparkSession, base: str, as_of="2025-07-01", run_ts=staging.DEFAULT_RUN_TS,
+                      target: str | None = None) -> DataFrame:
+    return staging.stage_doc_headers(_t(spark, base), as_of, run_ts, target)
+
+
+def stage_doc_lines(spark: SparkSession, base: str, as_of="2025-07-01", run_ts=staging.DEFAULT_RUN_TS,
+                    target: str | None = None) -> DataFrame:
+    return staging.stage_doc_lines(_t(spark, base), as_of, run_ts, target)
+
+
+def stage_partners(spark: SparkSession, base: str, run_ts=staging.DEFAULT_RUN_TS,
+                   target: str | None = None) -> DataFrame:
+    return staging.stage_partners(_t(spark, base), run_ts, target)
+
+
+def stage_master(spark: SparkSession, base: str, name: str, run_ts=staging.DEFAULT_RUN_TS,
+                 target: str | None = None) -> DataFrame:
+    return staging.stage_master(_t(spark, base), name, run_ts, target)
+
+
+def stage_sales_targets(spark: SparkSession, base: str, target: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    return staging.stage_sales_targets(_t(spark, base), target, quarantine)
+
+
+def stage_staff_directory(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return staging.stage_staff_directory(_t(spark, base), target)
+
+
+def stage_customer_classes(spark: SparkSession, base: str, run_ts=staging.DEFAULT_RUN_TS,
+                           target: str | None = None) -> DataFrame:
+    return staging.stage_customer_classes(_t(spark, base), run_ts, target)
+
+
+def validate_doc_lines(spark: SparkSession, base: str, clean_target: str | None = None,
+                       quarantine_target: str | None = None) -> DataFrame:
+    return staging.validate_doc_lines(_t(spark, base), clean_target, quarantine_target)
+
+
+def skip_empty_extract(spark: SparkSession, base: str, day="2024-11-15", target: str | None = None) -> DataFrame:
+    return staging.skip_empty_extract(_t(spark, base), day, target)
+
+
+def upsert_doc_headers(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return staging.upsert_doc_headers(_t(spark, base), root)
+
+
+def load_punches_incremental(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    return staging.load_punches_incremental(_t(spark, base), store)

@@ -10,6 +10,13 @@ from tests.oracle import assert_same, read_sql
 
 CASES = [
     ("sales_detail", lambda t: sales.sales_detail(t)),
+    ("sales_by_region_month", lambda t: sales.sales_by_region_month(t)),
+    ("sales_margin", lambda t: sales.sales_margin(t)),
+    ("gross_margin_by_group_brand", lambda t: sales.gross_margin_by_group_brand(t)),
+    ("salesperson_monthly_sales", lambda t: sales.salesperson_monthly_sales(t)),
+    ("top_customers_by_region", lambda t: sales.top_customers_by_region(t)),
+    ("open_order_backlog", lambda t: sales.open_order_backlog(t)),
+    ("return_rate_by_item", lambda t: sales.return_rate_by_item(t)),
 ]
 
 
