@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erp_marts.plans import dimensions, finance, inventory, sales, staging, targets, workforce
+from erp_marts.plans import (
+    analytics, dimensions, finance, inventory, quality, reports, sales, staging, targets, workforce,
+)
+from erp_marts.streaming import upserts
 from erp_marts.sources.tables import Tables
 
 
@@ -290,3 +293,47 @@ def upsert_doc_headers(spark: SparkSession, base: str, root: str | None = None)
 
 def load_punches_incremental(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     return staging.load_punches_incremental(_t(spark, base), store)
+
+
+# -- checks, outboxes, streams, forecasts ------------------------------------
+
+def reconcile_doc_headers(spark: SparkSession, base: str, lo="2024-01-01", hi="2024-06-30",
+                          cut="2024-06-30 23:59:59") -> DataFrame:
+    return quality.reconcile_doc_headers(_t(spark, base), lo, hi, cut)
+
+
+def reconcile_attendance(spark: SparkSession, base: str, lo="2024-01-01", hi="2024-06-30",
+                         cut="2024-06-30 23:59:59") -> DataFrame:
+    return quality.reconcile_attendance(_t(spark, base), lo, hi, cut)
+
+
+def timesheet_outbox(spark: SparkSession, base: str, as_of="2024-11-16") -> DataFrame:
+    return reports.timesheet_outbox(_t(spark, base), as_of)
+
+
+def sales_report_outbox(spark: SparkSession, base: str, fallback=reports.DEFAULT_FALLBACK_ADDRESS) -> DataFrame:
+    return reports.sales_report_outbox(_t(spark, base), fallback)
+
+
+def quarter_alert_outbox(spark: SparkSession, base: str, month="2024-11-01") -> DataFrame:
+    return reports.quarter_alert_outbox(_t(spark, base), month)
+
+
+def stream_daily_attendance(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return upserts.stream_daily_attendance(spark, base, root)
+
+
+def stream_sales_by_day_region(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return upserts.stream_sales_by_day_region(spark, base, root)
+
+
+def stream_header_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return upserts.stream_header_upsert(spark, base, root)
+
+
+def sales_forecast_next_quarter(spark: SparkSession, base: str, as_of="2025-01-01") -> DataFrame:
+    return analytics.sales_forecast_next_quarter(_t(spark, base), as_of)
+
+
+def payment_delay_prediction(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.payment_delay_prediction(_t(spark, base))
