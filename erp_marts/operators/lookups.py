@@ -18,17 +18,19 @@ from erp_marts.functions.scalar import squeeze_name
 
 def code_names(code_lookups: DataFrame, kind: str, code_col: str = "code",
                name_col: str = "name") -> DataFrame:
-    """``(code, name)`` of one kind of the code lists, one row per code."""
+    """``(code, name)`` of one kind of the code lists, one row per code.
+
+    Rows of the code lists that agree in kind and code are copies of each
+    other, so removing exact repeats leaves one row per code.
+    """
     return (code_lookups.filter(F.col("kind") == kind)
-            .groupBy(F.col("code").alias(code_col))
-            .agg(F.min("name").alias(name_col)))
+            .select(F.col("code").alias(code_col), F.col("name").alias(name_col))
+            .distinct())
 
 
 def brand_names(code_lookups: DataFrame) -> DataFrame:
-    """``(brand_code int, brand_name)``; brand codes are listed as text."""
-    return (code_lookups.filter(F.col("kind") == "brand")
-            .groupBy(F.col("code").alias("brand_text"))
-            .agg(F.min("name").alias("brand_name")))
+    """``(brand_text, brand_name)``; brand codes are listed as text."""
+    return code_names(code_lookups, "brand", "brand_text", "brand_name")
 
 
 def warehouse_names(code_lookups: DataFrame) -> DataFrame:
