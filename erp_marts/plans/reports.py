@@ -76,9 +76,13 @@ def sales_report_outbox(t: Tables, fallback: str = DEFAULT_FALLBACK_ADDRESS, as_
                     "quarter_pct", "html_body"))
 
 
-def quarter_alert_outbox(t: Tables, month: str | dt.date = "2024-11-01") -> DataFrame:
-    """Quarter-to-date tier, message kind and chart series per salesperson."""
-    prog = quarter_progress(t, month)
+def quarter_alert_outbox(t: Tables, month: str | dt.date = "2024-11-01",
+                         progress: DataFrame | None = None) -> DataFrame:
+    """Quarter-to-date tier, message kind and chart series per salesperson.
+
+    ``progress`` defaults to :func:`quarter_progress` of ``t`` for ``month``.
+    """
+    prog = quarter_progress(t, month) if progress is None else progress
     keys = ["department", "salesperson", "email"]
     point = F.struct("year_month", "target", "actual", "rate",
                      compact_number("target").alias("target_label"),

@@ -51,13 +51,17 @@ def _not_excluded(excluded: Iterable[str]) -> F.Column:
 
 
 def target_attainment(t: Tables, as_of: str | dt.date = "2024-11-15",
-                      excluded: Iterable[str] = ()) -> DataFrame:
-    """Month- and quarter-to-date actual against target per salesperson."""
+                      excluded: Iterable[str] = (), base: DataFrame | None = None) -> DataFrame:
+    """Month- and quarter-to-date actual against target per salesperson.
+
+    ``base`` defaults to :func:`sales_vs_target_base` of ``t``.
+    """
     d = as_date(as_of)
     m, q = date_lit(first_of_month(d)), date_lit(first_of_quarter(d))
     q_end = date_lit(add_months(first_of_quarter(d), 3))
     ym = F.col("year_month")
-    rows = sales_vs_target_base(t).filter(ym >= q)
+    base = sales_vs_target_base(t) if base is None else base
+    rows = base.filter(ym >= q)
     out = (rows.groupBy("department", "salesperson", "email")
            .agg(sum_total(F.when(ym == m, F.col("target"))).alias("month_target"),
                 sum_total(F.when(ym == m, F.col("actual"))).alias("month_actual"),
@@ -72,9 +76,10 @@ def target_attainment(t: Tables, as_of: str | dt.date = "2024-11-15",
 
 def quarter_progress(t: Tables, month: str | dt.date = "2024-11-01",
                      allowed_emails: Iterable[str] | None = None,
-                     excluded: Iterable[str] = ()) -> DataFrame:
+                     excluded: Iterable[str] = (), base: DataFrame | None = None) -> DataFrame:
     """Monthly and cumulative attainment within the quarter, report month flagged.
 
+    ``base`` defaults to :func:`sales_vs_target_base` of ``t``.
     Months without an address or a positive target are dropped before the
     running sums, so they add nothing to the cumulative figures.
     """
@@ -82,7 +87,8 @@ def quarter_progress(t: Tables, month: str | dt.date = "2024-11-01",
     m, q = date_lit(m_d), date_lit(first_of_quarter(m_d))
     ym = F.col("year_month")
     keys = ["department", "salesperson", "email"]
-    monthly = (sales_vs_target_base(t).filter((ym >= q) & (ym <= m))
+    base = sales_vs_target_base(t) if base is None else base
+    monthly = (base.filter((ym >= q) & (ym <= m))
                .groupBy(*keys, "year_month")
                .agg(sum_total("target").alias("target"), sum_total("actual").alias("actual")))
     keep = F.col("email").isNotNull() & (F.col("target") > 0) & _not_excluded(excluded)
