@@ -41,7 +41,10 @@ def warranty_history(tickets: DataFrame, activities: DataFrame) -> DataFrame:
         F.col("technician_id").alias("act_technician_id"),
         F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in ("tech_first", "tech_middle", "tech_last")])
         .alias("technician_name"))
-    w = Window.partitionBy("call_id").orderBy(F.col("activity_date").asc_nulls_first(), F.col("clg_code").asc_nulls_first())
+    # Activity date then code; the remaining columns only break ties so the numbering is repeatable.
+    w = Window.partitionBy("call_id").orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("activity_date", "clg_code", "solution_id", "status_id",
+                                               "act_technician_id", "technician_name")])
     acts = acts.withColumn("seq", F.when(F.col("clg_code").isNotNull(), F.row_number().over(w)))
     rows = tickets.join(acts, "call_id", "left")
 
