@@ -16,6 +16,7 @@ from erp_marts.plans import (
     analytics, dimensions, finance, inventory, quality, reports, sales, staging, targets, workforce,
 )
 from erp_marts.streaming import upserts
+from erp_marts.plans.staging import publish
 from erp_marts.sources.tables import Tables
 
 
@@ -59,7 +60,7 @@ def salesperson_monthly_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_customers_by_region(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return sales.top_customers_by_region(_t(spark, base), k)
+    return sales.top_customers_by_region(_t(spark, base), int(k))
 
 
 def open_order_backlog(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +156,7 @@ def journal_detail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trial_balance(spark: SparkSession, base: str, prefix="1", lo="2024-01-01", hi="2024-12-31") -> DataFrame:
-    return finance.trial_balance(_t(spark, base), prefix, lo, hi)
+    return finance.trial_balance(_t(spark, base), str(prefix), lo, hi)
 
 
 def receivable_rollforward(spark: SparkSession, base: str) -> DataFrame:
@@ -166,8 +167,9 @@ def vat_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return finance.vat_reconciliation(_t(spark, base))
 
 
-def period_kpis(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
-    return finance.period_kpis(_t(spark, base), year)
+def period_kpis(spark: SparkSession, base: str, year: int = 2024, target: str | None = None) -> DataFrame:
+    """Write the period KPI table of ``year`` (monthly job) and return it."""
+    return publish(finance.period_kpis(_t(spark, base), int(year)), target, "period_kpis")
 
 
 def balance_sheet(spark: SparkSession, base: str) -> DataFrame:
@@ -222,8 +224,9 @@ def document_chain_root(spark: SparkSession, base: str) -> DataFrame:
 
 # -- workforce ---------------------------------------------------------------
 
-def daily_attendance(spark: SparkSession, base: str) -> DataFrame:
-    return workforce.daily_attendance(_t(spark, base))
+def daily_attendance(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Overwrite the daily attendance table (daily job) and return it."""
+    return publish(workforce.daily_attendance(_t(spark, base)), target, "daily_attendance")
 
 
 def monthly_timesheet(spark: SparkSession, base: str, as_of="2024-11-16") -> DataFrame:
@@ -255,8 +258,9 @@ def stage_doc_lines(spark: SparkSession, base: str, as_of="2025-07-01", run_ts=s
 
 
 def stage_partners(spark: SparkSession, base: str, run_ts=staging.DEFAULT_RUN_TS,
-                   target: str | None = None) -> DataFrame:
-    return staging.stage_partners(_t(spark, base), run_ts, target)
+                   root: str | None = None) -> DataFrame:
+    """Stage all master tables (partners, products, item groups, employees, code lists); return partners."""
+    return staging.stage_masters(_t(spark, base), run_ts, root)["partners"]
 
 
 def stage_master(spark: SparkSession, base: str, name: str, run_ts=staging.DEFAULT_RUN_TS,
@@ -307,16 +311,20 @@ def reconcile_attendance(spark: SparkSession, base: str, lo="2024-01-01", hi="20
     return quality.reconcile_attendance(_t(spark, base), lo, hi, cut)
 
 
-def timesheet_outbox(spark: SparkSession, base: str, as_of="2024-11-16") -> DataFrame:
-    return reports.timesheet_outbox(_t(spark, base), as_of)
+def timesheet_outbox(spark: SparkSession, base: str, as_of="2024-11-16", target: str | None = None) -> DataFrame:
+    """Write the timesheet outbox (nothing is sent) and return it."""
+    return publish(reports.timesheet_outbox(_t(spark, base), as_of), target, "timesheet_outbox")
 
 
-def sales_report_outbox(spark: SparkSession, base: str, fallback=reports.DEFAULT_FALLBACK_ADDRESS) -> DataFrame:
-    return reports.sales_report_outbox(_t(spark, base), fallback)
+def sales_report_outbox(spark: SparkSession, base: str, fallback=reports.DEFAULT_FALLBACK_ADDRESS,
+                        target: str | None = None) -> DataFrame:
+    """Write the attainment report outbox (nothing is sent) and return it."""
+    return publish(reports.sales_report_outbox(_t(spark, base), fallback), target, "sales_report_outbox")
 
 
-def quarter_alert_outbox(spark: SparkSession, base: str, month="2024-11-01") -> DataFrame:
-    return reports.quarter_alert_outbox(_t(spark, base), month)
+def quarter_alert_outbox(spark: SparkSession, base: str, month="2024-11-01", target: str | None = None) -> DataFrame:
+    """Write the quarterly alert outbox (nothing is sent) and return it."""
+    return publish(reports.quarter_alert_outbox(_t(spark, base), month), target, "quarter_alert_outbox")
 
 
 def stream_daily_attendance(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -37,8 +37,8 @@ def _stamp(df: DataFrame, run_ts) -> DataFrame:
     return df.withColumn("loaded_at", ts_lit(as_timestamp(run_ts)))
 
 
-def _store(df: DataFrame, target: str | None, purpose: str) -> DataFrame:
-    """Overwrite ``target`` (or a fresh work folder) with ``df`` and read it back."""
+def publish(df: DataFrame, target: str | None, purpose: str) -> DataFrame:
+    """Overwrite the table at ``target`` (or a fresh work folder) with ``df`` and read it back."""
     spark = df.sparkSession
     path = target or new_work_dir(spark, purpose)
     overwrite_table(df, path)
@@ -62,7 +62,7 @@ def staged_headers(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
 def stage_doc_headers(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
                       target: str | None = None) -> DataFrame:
     """Replace the header staging table with the current trailing-window headers."""
-    return _store(staged_headers(t, as_of, run_ts), target, "stage_doc_headers")
+    return publish(staged_headers(t, as_of, run_ts), target, "stage_doc_headers")
 
 
 def staged_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
@@ -75,7 +75,7 @@ def staged_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
 def stage_doc_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
                     target: str | None = None) -> DataFrame:
     """Replace the line staging table with the trailing-window lines."""
-    return _store(staged_lines(t, as_of, run_ts), target, "stage_doc_lines")
+    return publish(staged_lines(t, as_of, run_ts), target, "stage_doc_lines")
 
 
 MASTER_TABLES = ("partners", "products", "item_groups", "employees", "code_lookups")
@@ -85,7 +85,7 @@ def stage_master(t: Tables, name: str, run_ts=DEFAULT_RUN_TS, target: str | None
     """Full typed copy of a master table with a load stamp."""
     if name not in MASTER_TABLES:
         raise ValueError(f"not a master table: {name}")
-    return _store(_stamp(t[name], run_ts), target, f"stage_{name}")
+    return publish(_stamp(t[name], run_ts), target, f"stage_{name}")
 
 
 def stage_partners(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
@@ -93,6 +93,12 @@ def stage_partners(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None)
     return stage_master(t, "partners", run_ts, target)
 
 
+def stage_masters(t: Tables, run_ts=DEFAULT_RUN_TS, root: str | None = None) -> dict[str, DataFrame]:
+    """Stage every master table under ``root/<name>``; returns the staged copies by name."""
+    root = root or new_work_dir(t.spark, "stage_masters")
+    return {name: stage_master(t, name, run_ts, posixpath.join(root, name)) for name in MASTER_TABLES}
+
+
 # ---------------------------------------------------------------------------
 # Hand-kept sheets
 
@@ -144,8 +150,8 @@ def stage_sales_targets(t: Tables, target: str | None = None,
                         quarantine: str | None = None) -> DataFrame:
     """Replace the staged target table; untypable rows go to the quarantine table."""
     good, bad = typed_sales_targets(t)
-    stored = _store(good, target, "stage_sales_targets")
-    _store(bad, quarantine, "stage_sales_targets_quarantine")
+    stored = publish(good, target, "stage_sales_targets")
+    publish(bad, quarantine, "stage_sales_targets_quarantine")
     return stored
 
 
@@ -157,7 +163,7 @@ def staff_directory(t: Tables) -> DataFrame:
 
 
 def stage_staff_directory(t: Tables, target: str | None = None) -> DataFrame:
-    return _store(staff_directory(t), target, "stage_staff_directory")
+    return publish(staff_directory(t), target, "stage_staff_directory")
 
 
 def customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -180,7 +186,7 @@ def customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 
 def stage_customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
-    return _store(customer_classes(t, run_ts), target, "stage_customer_classes")
+    return publish(customer_classes(t, run_ts), target, "stage_customer_classes")
 
 
 def read_sheet(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -199,7 +205,7 @@ def stage_sheet(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS, target: s
     """Copy a hand-kept sheet export (e.g. sales time adjustments) with a load stamp."""
     df = read_sheet(spark, path, fmt)
     df = df.select(*[blank_to_null(c).alias(c) for c in df.columns])
-    return _store(_stamp(df, run_ts), target, "stage_sheet")
+    return publish(_stamp(df, run_ts), target, "stage_sheet")
 
 
 # ---------------------------------------------------------------------------
@@ -239,8 +245,8 @@ def validate_doc_lines(t: Tables, clean_target: str | None = None,
     cols = t.doc_lines.columns
     clean = checked.filter(F.size("reasons") == 0).select(*cols)
     failed = checked.filter(F.size("reasons") > 0).select(*cols, "reasons")
-    _store(clean, clean_target, "validate_doc_lines_clean")
-    stored = _store(failed, quarantine_target, "validate_doc_lines_quarantine")
+    publish(clean, clean_target, "validate_doc_lines_clean")
+    stored = publish(failed, quarantine_target, "validate_doc_lines_quarantine")
     return (stored.select("family", "doc_entry", "line_num", F.explode("reasons").alias("reason"))
             .distinct())
 
