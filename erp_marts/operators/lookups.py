@@ -1,7 +1,7 @@
-"""Lookups from facts to reference data.
+"""Lookups from facts to master data and code lists.
 
 Each lookup is reduced to one row per key before it is joined, so a left
-lookup can never multiply fact rows even when the reference data repeats a
+lookup can never multiply fact rows even when the master data repeats a
 key.  No broadcast is forced: Spark broadcasts a lookup only when its measured
 size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
 re-checks this on the real shuffle output) and falls back to a sort-merge join

@@ -41,6 +41,22 @@ def dim_salesperson(t: Tables) -> DataFrame:
                     clean_email("company_email").alias("email"), "department", "is_active"))
 
 
+def apply_category_overrides(products: DataFrame, item_overrides: DataFrame, group_defaults: DataFrame,
+                             fields: tuple[str, ...] = ("department", "report_group")) -> DataFrame:
+    """Reporting categories from hand-kept tables: the item's own override, else its group's default.
+
+    ``item_overrides`` is keyed by ``item_code`` and ``group_defaults`` by
+    ``group_name`` (the two come from different systems, which share names,
+    not codes).  Each field falls back separately.  Both tables are reduced to
+    one row per key first, so products are never multiplied.
+    """
+    items = item_overrides.groupBy("item_code").agg(*[F.max(f).alias(f"i_{f}") for f in fields])
+    groups = group_defaults.groupBy("group_name").agg(*[F.max(f).alias(f"g_{f}") for f in fields])
+    joined = products.join(items, "item_code", "left").join(groups, "group_name", "left")
+    base_cols = [c for c in products.columns if c not in fields]
+    return joined.select(*base_cols, *[F.coalesce(f"i_{f}", f"g_{f}").alias(f) for f in fields])
+
+
 def dim_warehouse(t: Tables) -> DataFrame:
     """Each warehouse code with its name."""
     return (t.code_lookups.filter(F.col("kind") == "warehouse")

@@ -337,3 +337,32 @@ def test_replace_window_keeps_old_months_and_drops_emptied_ones(spark):
         got = sorted(r.id for r in spark.table(table).collect())
         assert got == [1, 4, 5]
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_calendar_weeks_start_on_sunday(spark):
+    from erp_marts.plans.dimensions import calendar
+
+    rows = {r.dates: r for r in calendar("2020-01-01", "2020-01-06", spark).collect()}
+    assert rows["2020-01-01"].week == 0 and rows["2020-01-01"].dayweek_number == 4
+    assert rows["2020-01-05"].week == 1 and rows["2020-01-05"].week_mon == "2020-01-06"
+    assert rows["2020-01-06"].quarter_num == "2020Q1" and rows["2020-01-06"].days_ofmonth == 31
+
+
+def test_category_overrides_fall_back_field_by_field(spark):
+    from erp_marts.plans.dimensions import apply_category_overrides
+
+    products = spark.createDataFrame([("I1", "G"), ("I2", "G"), ("I3", "H")], "item_code string, group_name string")
+    items = spark.createDataFrame([("I1", "Dept X", None)], "item_code string, department string, report_group string")
+    groups = spark.createDataFrame([("G", "Dept G", "RG")], "group_name string, department string, report_group string")
+    got = {r.item_code: (r.department, r.report_group)
+           for r in apply_category_overrides(products, items, groups).collect()}
+    assert got == {"I1": ("Dept X", "RG"), "I2": ("Dept G", "RG"), "I3": (None, None)}
+
+
+def test_sql_file_query_binds_parameters(spark, tmp_path):
+    from erp_marts.sources.files import date_series, sql_file_query
+
+    date_series(spark, "2024-02-27", "2024-03-01").createOrReplaceTempView("days_case")
+    path = tmp_path / "count_days.sql"
+    path.write_text("SELECT count(*) AS n FROM days_case WHERE d >= :since", encoding="utf-8")
+    assert sql_file_query(spark, str(path), {"since": dt.date(2024, 2, 29)}).first().n == 2
