@@ -20,12 +20,11 @@ def code_names(code_lookups: DataFrame, kind: str, code_col: str = "code",
                name_col: str = "name") -> DataFrame:
     """``(code, name)`` of one kind of the code lists, one row per code.
 
-    Rows of the code lists that agree in kind and code are copies of each
-    other, so removing exact repeats leaves one row per code.
+    The code lists hold each ``(kind, code)`` once, so no aggregation (and no
+    shuffle) is needed before the lookup is broadcast.
     """
     return (code_lookups.filter(F.col("kind") == kind)
-            .select(F.col("code").alias(code_col), F.col("name").alias(name_col))
-            .distinct())
+            .select(F.col("code").alias(code_col), F.col("name").alias(name_col)))
 
 
 def brand_names(code_lookups: DataFrame) -> DataFrame:
