@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from erp_marts.functions.scalar import (
     add_months, date_lit, day, first_of_month, month_end, month_start, strip_controls,
-    sum_total, to_total, ts_lit,
+    sum_total, ts_lit,
 )
-from erp_marts.operators.documents import current_headers, distinct_lines
+
 from erp_marts.operators.lookups import code_names, warehouse_names
 from erp_marts.schemas import TOTAL
 from erp_marts.sources.tables import Tables, as_date
@@ -91,7 +91,7 @@ def overdue_balances(t: Tables, as_of: str | dt.date = "2025-01-01") -> DataFram
     """
     cut = ts_lit(as_date(as_of))
     partners = t.partners.filter(F.col("balance") != 0).select("card_code", "card_name", "balance")
-    heads = current_headers(t.doc_headers, ("invoice", "purchase_invoice")).filter(
+    heads = t.current_headers(("invoice", "purchase_invoice")).filter(
         (F.col("doc_status") == "O") & (F.col("doc_due_date") < cut))
     per_branch = (heads.groupBy("family", "card_code")
                   .agg(F.sum(F.col("doc_total") - F.col("paid_sum")).cast(TOTAL).alias("overdue")))
@@ -205,7 +205,7 @@ def receivable_rollforward(t: Tables, account: str = RECEIVABLE_ACCOUNT) -> Data
 
 def vat_reconciliation(t: Tables, account: str = OUTPUT_VAT_ACCOUNT) -> DataFrame:
     """Monthly output VAT of sales documents against the VAT account, with the difference."""
-    heads = current_headers(t.doc_headers, ("invoice", "credit")).filter(F.col("canceled") == "N")
+    heads = t.current_headers(("invoice", "credit")).filter(F.col("canceled") == "N")
     docs = (heads.groupBy(month_start("doc_date").alias("month"))
             .agg(sum_total(F.when(F.col("family") == "credit", -_z("vat_sum")).otherwise(_z("vat_sum")))
                  .alias("document_vat")))
@@ -233,8 +233,8 @@ def period_kpis(t: Tables, year: int = 2024) -> DataFrame:
     to one row per day first; each day row is then matched to the twelve month
     ends by a generator, so no join against the documents is needed.
     """
-    heads = current_headers(t.doc_headers, ("invoice", "credit"))
-    excluded = (distinct_lines(t.doc_lines, ("credit",)).filter(F.col("base_type") == 203)
+    heads = t.current_headers(("invoice", "credit"))
+    excluded = (t.distinct_lines(("credit",)).filter(F.col("base_type") == 203)
                 .select("family", "doc_entry").distinct())
     value = _z("doc_total") - _z("vat_sum") + _z("dpm_amnt") - _z("total_expns") - _z("round_dif")
     sign = F.when(F.col("canceled") == "C", -1).otherwise(1)

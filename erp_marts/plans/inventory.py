@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erp_marts.functions.scalar import date_lit, day, sum_total, ts_lit
 from erp_marts.operators.chains import follow_to_root
-from erp_marts.operators.documents import current_headers, distinct_lines, lines_with_headers
+from erp_marts.operators.documents import lines_with_headers
 from erp_marts.operators.lookups import brand_names, code_names, salesperson_names, warehouse_names
 from erp_marts.schemas import MONEY
 from erp_marts.sources.tables import Tables, as_date, as_timestamp
@@ -33,8 +33,8 @@ DEFAULT_FX = 23500.0
 
 def purchase_detail(t: Tables) -> DataFrame:
     """Line fact of all non-cancelled purchase invoices with seven name lookups."""
-    heads = current_headers(t.doc_headers, ("purchase_invoice",)).filter(F.col("canceled") == "N")
-    lines = distinct_lines(t.doc_lines, ("purchase_invoice",))
+    heads = t.current_headers(("purchase_invoice",)).filter(F.col("canceled") == "N")
+    lines = t.distinct_lines(("purchase_invoice",))
     rows = lines_with_headers(lines, heads, ["doc_num", "doc_date", "card_code", "u_card_code",
                                              "slp_code", "voucher_type_id"])
     vendors = t.partners.select(F.col("card_code").alias("h_u_card_code"), F.col("card_name").alias("vendor_name"))
@@ -62,9 +62,9 @@ def purchase_detail(t: Tables) -> DataFrame:
 
 def _movement_lines(t: Tables) -> DataFrame:
     fams = IN_FAMILIES + OUT_FAMILIES
-    heads = current_headers(t.doc_headers, fams).filter(F.col("canceled") == "N")
+    heads = t.current_headers(fams).filter(F.col("canceled") == "N")
     stocked = t.products.filter(F.col("inventory_item") == "Y").select("item_code")
-    lines = (distinct_lines(t.doc_lines, fams)
+    lines = (t.distinct_lines(fams)
              .filter(F.col("item_code").isNotNull() & (F.col("no_invtry_mv") == "N"))
              .join(stocked, "item_code", "left_semi"))
     return lines.join(heads.select("family", "doc_entry"), ["family", "doc_entry"], "left_semi")
@@ -162,8 +162,8 @@ def serial_movements(t: Tables, as_of: str | dt.date = "2025-01-01", days: int =
     """
     since = date_lit(as_date(as_of) - dt.timedelta(days=days))
     moves = serial_moves(t).filter(F.col("move_date") >= since)
-    heads = current_headers(t.doc_headers, PURCHASE_FAMILIES).filter(F.col("canceled") == "N")
-    purchases = distinct_lines(t.doc_lines, PURCHASE_FAMILIES).join(
+    heads = t.current_headers(PURCHASE_FAMILIES).filter(F.col("canceled") == "N")
+    purchases = t.distinct_lines(PURCHASE_FAMILIES).join(
         heads.select("family", "doc_entry"), ["family", "doc_entry"], "left_semi")
     serial_price = (purchases.filter((F.col("currency") == "USD") & F.col("serials").isNotNull())
                     .select(F.explode("serials").alias("serial"), F.col("price").cast("double").alias("serial_price")))
@@ -193,8 +193,8 @@ def landed_cost(t: Tables, lo: str | dt.date = "2024-01-01", hi: str | dt.date =
     costs are never multiplied across hops.  Freight is the item's FOB value
     over the purchase's net total times the cost amount.
     """
-    heads = current_headers(t.doc_headers)
-    lines = distinct_lines(t.doc_lines)
+    heads = t.current_headers()
+    lines = t.distinct_lines()
     lo_d, hi_d = date_lit(as_date(lo)), date_lit(as_date(hi))
     start = (heads.filter(F.col("family").isin(*PURCHASE_FAMILIES)
                           & (day("doc_date") >= lo_d) & (day("doc_date") <= hi_d))

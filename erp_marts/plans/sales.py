@@ -20,7 +20,7 @@ from erp_marts.functions.scalar import (
     add_months, first_of_month, month_start, pct, safe_ratio, sum_total, to_total, ts_lit,
 )
 from erp_marts.operators.documents import (
-    SALES_FAMILIES, current_headers, distinct_lines, lines_with_headers, signed,
+    SALES_FAMILIES, lines_with_headers, signed,
 )
 from erp_marts.operators.lookups import (
     brand_names, code_names, partner_regions, product_lookup, salesperson_names, warehouse_names,
@@ -64,8 +64,8 @@ def trailing_year_cutoff(as_of: dt.date) -> dt.date:
 
 def _billing(t: Tables, families: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Current non-cancelled headers and their distinct lines for ``families``."""
-    heads = current_headers(t.doc_headers, families).filter(F.col("canceled") == "N")
-    lines = distinct_lines(t.doc_lines, families)
+    heads = t.current_headers(families).filter(F.col("canceled") == "N")
+    lines = t.distinct_lines(families)
     return heads, lines
 
 
@@ -104,9 +104,9 @@ def sales_detail(t: Tables, as_of: str | dt.date = "2025-01-01",
     cut = ts_lit(trailing_year_cutoff(as_of))
     house = list(house_accounts)
 
-    heads = (current_headers(t.doc_headers, SALES_FAMILIES)
+    heads = (t.current_headers(SALES_FAMILIES)
              .filter(F.col("doc_date") >= cut))
-    all_lines = distinct_lines(t.doc_lines, SALES_FAMILIES)
+    all_lines = t.distinct_lines(SALES_FAMILIES)
     lines = all_lines.filter(F.col("doc_date") >= cut)
 
     # Status of the order line an invoice line was copied from; order lines of
@@ -251,9 +251,9 @@ def sales_margin(t: Tables, since: str | dt.date = "2024-01-01") -> DataFrame:
     freight; freight is the header amount repeated on each line.
     """
     since_ts = ts_lit(as_date(since))
-    heads = (current_headers(t.doc_headers, ("invoice", "credit"))
+    heads = (t.current_headers(("invoice", "credit"))
              .filter((F.col("canceled") == "N") & (F.col("doc_date") >= since_ts)))
-    lines = distinct_lines(t.doc_lines, ("invoice", "credit"))
+    lines = t.distinct_lines(("invoice", "credit"))
     joined = lines_with_headers(lines, heads,
                                 ["doc_date", "card_code", "slp_code", "disc_prcnt", "total_expns"])
 
@@ -320,11 +320,11 @@ def sales_out(t: Tables, since: str | dt.date = "2024-01-01", distinct: bool = T
     """
     since_ts = ts_lit(as_date(since))
     fams = ("invoice", "credit", "order", "draft")
-    heads = current_headers(t.doc_headers, fams).filter(
+    heads = t.current_headers(fams).filter(
         (F.col("doc_date") >= since_ts)
         & ((F.col("family").isin("invoice", "credit") & (F.col("canceled") == "N"))
            | (F.col("family").isin("order", "draft") & (F.col("doc_status") == "O"))))
-    lines = distinct_lines(t.doc_lines, fams).select(
+    lines = t.distinct_lines(fams).select(
         "family", "doc_entry", "item_code", "dscription", "quantity", "disc_prcnt", "line_total",
         "total_frgn", "grss_profit", "slp_code", "no_invtry_mv")
     lines = lines.select("family", "doc_entry", *[F.col(c).alias("l_" + c) for c in lines.columns[2:]])
@@ -394,9 +394,9 @@ def top_customers_by_region(t: Tables, k: int = 10) -> DataFrame:
 
 def open_order_backlog(t: Tables) -> DataFrame:
     """Open sales-order quantity, value, order count and oldest date per warehouse and item."""
-    heads = current_headers(t.doc_headers, ("order",)).filter(
+    heads = t.current_headers(("order",)).filter(
         (F.col("doc_status") == "O") & (F.col("canceled") == "N"))
-    lines = distinct_lines(t.doc_lines, ("order",)).filter(F.col("line_status") == "O")
+    lines = t.distinct_lines(("order",)).filter(F.col("line_status") == "O")
     rows = lines_with_headers(lines, heads, ["doc_date"])
     return (rows.groupBy("whs_code", "item_code")
             .agg(sum_total("quantity").alias("open_quantity"),
@@ -422,7 +422,7 @@ def approx_active_customers(t: Tables, rsd: float = 0.01) -> DataFrame:
     estimate well inside 5% of the exact count while each group's state stays
     a few kilobytes, whatever the number of invoices.
     """
-    heads = current_headers(t.doc_headers, ("invoice",)).filter(
+    heads = t.current_headers(("invoice",)).filter(
         (F.col("canceled") == "N") & F.col("u_card_code").isNotNull())
     regions = partner_regions(t.partners, t.territories, key="u_card_code").select("u_card_code", "region_name")
     return (heads.select("u_card_code", month_start("doc_date").alias("month"))

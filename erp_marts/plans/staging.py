@@ -37,12 +37,17 @@ def _stamp(df: DataFrame, run_ts) -> DataFrame:
     return df.withColumn("loaded_at", ts_lit(as_timestamp(run_ts)))
 
 
-def publish(df: DataFrame, target: str | None, purpose: str) -> DataFrame:
-    """Overwrite the table at ``target`` (or a fresh work folder) with ``df`` and read it back."""
+def publish(df: DataFrame, target: str | None, purpose: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the table at ``target`` (or a fresh work folder) with ``df`` and read it back.
+
+    With ``partition_by`` the table is stored in one folder per value, so
+    readers filtering on those columns skip the other folders.
+    """
     spark = df.sparkSession
     path = target or new_work_dir(spark, purpose)
-    overwrite_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    overwrite_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -61,8 +66,12 @@ def staged_headers(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
 
 def stage_doc_headers(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
                       target: str | None = None) -> DataFrame:
-    """Replace the header staging table with the current trailing-window headers."""
-    return publish(staged_headers(t, as_of, run_ts), target, "stage_doc_headers")
+    """Replace the header staging table with the current trailing-window headers.
+
+    The table is stored by document family, so marts reading one family
+    prune the others.
+    """
+    return publish(staged_headers(t, as_of, run_ts), target, "stage_doc_headers", ["family"])
 
 
 def staged_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
@@ -74,8 +83,8 @@ def staged_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
 
 def stage_doc_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
                     target: str | None = None) -> DataFrame:
-    """Replace the line staging table with the trailing-window lines."""
-    return publish(staged_lines(t, as_of, run_ts), target, "stage_doc_lines")
+    """Replace the line staging table with the trailing-window lines, stored by family."""
+    return publish(staged_lines(t, as_of, run_ts), target, "stage_doc_lines", ["family"])
 
 
 MASTER_TABLES = ("partners", "products", "item_groups", "employees", "code_lookups")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from erp_marts.operators import documents
 from erp_marts.schemas import SCHEMAS
 
 
@@ -32,18 +34,50 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Named input DataFrames of a job, read lazily and at most once."""
+    """Named input DataFrames of a job, read lazily and at most once.
+
+    ``prepared`` says that ``doc_headers`` already holds one current version
+    per document and ``doc_lines`` no exact repeats (the staged tables), so
+    the marts skip that work; see :meth:`from_staging`.
+    """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, prepared: bool = False):
         self.spark = spark
         self.base = base
+        self.prepared = prepared
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_staging(cls, spark: SparkSession, base: str, headers_path: str, lines_path: str) -> "Tables":
+        """Raw master data from ``base``, documents from the staged header and line tables.
+
+        Staging already picked current versions and removed repeated lines
+        (and keeps only its trailing window), so every mart built on this
+        object reads each document table once instead of re-deriving it.
+        """
+        heads = spark.read.parquet(headers_path).select(*SCHEMAS["doc_headers"].fieldNames())
+        lines = spark.read.parquet(lines_path).select(*SCHEMAS["doc_lines"].fieldNames())
+        return cls(spark, base, {"doc_headers": heads, "doc_lines": lines}, prepared=True)
+
+    def current_headers(self, families: Iterable[str] | None = None) -> DataFrame:
+        """Current version of each document header, optionally for some families."""
+        if not self.prepared:
+            return documents.current_headers(self["doc_headers"], families)
+        heads = self["doc_headers"]
+        return heads if families is None else heads.filter(F.col("family").isin(list(families)))
+
+    def distinct_lines(self, families: Iterable[str] | None = None) -> DataFrame:
+        """Document lines without exact repeats, optionally for some families."""
+        if not self.prepared:
+            return documents.distinct_lines(self["doc_lines"], families)
+        lines = self["doc_lines"]
+        return lines if families is None else lines.filter(F.col("family").isin(list(families)))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
@@ -60,7 +94,7 @@ class Tables:
         """A copy where some inputs are replaced (e.g. by a staged table)."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.base, merged)
+        return Tables(self.spark, self.base, merged, self.prepared)
 
 
 def as_date(value: str | dt.date | dt.datetime) -> dt.date:

@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erp_marts.functions.scalar import day, sum_total
-from erp_marts.operators.documents import HEADER_KEY, VERSION_ORDER, current_headers, latest_version
+from erp_marts.operators.documents import HEADER_KEY, VERSION_ORDER, latest_version
 from erp_marts.operators.lookups import partner_regions
 from erp_marts.plans.workforce import ATTENDANCE_COLUMNS
 from erp_marts.schemas import SCHEMAS
@@ -118,7 +118,7 @@ def sales_board_stream(spark: SparkSession, lines: DataFrame, t: Tables, table:
     cols = [F.col(c) for c in lines.columns]
     unique = (lines.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
               .dropDuplicates(["family", "doc_entry", "line_num", "_h1", "_h2"]))
-    heads = (current_headers(t.doc_headers).filter(F.col("canceled") == "N")
+    heads = (t.current_headers().filter(F.col("canceled") == "N")
              .select("family", "doc_entry", F.col("u_card_code").alias("customer_code")))
     regions = partner_regions(t.partners, t.territories, key="customer_code").select("customer_code", "region_name")
     fam = F.col("family")
