@@ -124,3 +124,20 @@ def test_sales_refresh_is_idempotent(spark, sf0001):
     twice = rows(staging.sales_detail_refresh(t, ("2025-01-01",), table))
     assert once == twice
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_marts_on_staged_tables_match_raw_extract(spark, sf0001):
+    raw = Tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="staged-")
+    heads, lines = posixpath.join(root, "headers"), posixpath.join(root, "lines")
+    staging.stage_doc_headers(raw, "2025-07-01", target=heads)
+    staging.stage_doc_lines(raw, "2025-07-01", target=lines)
+    staged = Tables.from_staging(spark, sf0001, heads, lines)
+    assert staged.prepared
+    from erp_marts.plans import finance, sales
+
+    assert rows(sales.sales_detail(staged)) == rows(sales.sales_detail(raw))
+    assert rows(finance.vat_reconciliation(staged)) == rows(finance.vat_reconciliation(raw))
+    # Family folders are pruned when a mart reads one family.
+    plan = sales.open_order_backlog(staged)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(family" in plan
