@@ -26,6 +26,7 @@ from erp_marts.schemas import MONEY, PUNCHES
 from erp_marts.session import new_work_dir
 from erp_marts.sources.sinks import (
     append_table, ensure_partitioned_table, nonempty_guard, overwrite_table, quoted, replace_window,
+    stage_copy,
 )
 from erp_marts.sources.tables import Tables, as_date, as_timestamp
 
@@ -297,45 +298,60 @@ def merge_header_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame
     return latest_version(both, HEADER_KEY, VERSION_ORDER)
 
 
-def upsert_doc_headers(t: Tables, root: str | None = None, batch_unit: str = "year") -> DataFrame:
+#: Documents per storage block of the keyed header table.  Numbers are handed out in order,
+#: so a block holds documents of similar age and a day's batch touches few blocks.
+ENTRY_BLOCK = 100_000
+
+
+def upsert_doc_headers(t: Tables, root: str | None = None, batch_unit: str = "year",
+                       block_size: int = ENTRY_BLOCK) -> DataFrame:
     """Merge header extract batches into the keyed table of current documents.
 
     Batches are the extract's rows grouped by ``batch_unit`` of
-    ``extracted_at`` and applied in order.  Each merge writes a new version of
-    the table, then records the batch and version in the applied-batch log;
-    a batch already in the log is skipped, and a merge that stopped before it
-    was logged is simply redone.  Merging is idempotent, so replays change
-    nothing.  Returns the current table.
+    ``extracted_at`` and applied in order.  The keyed table is stored by
+    family and block of document numbers; a document never changes block, so
+    a merge reads and rewrites only the blocks its batch touches (dynamic
+    partition overwrite), after staging the merged rows.  Each applied batch
+    is then recorded in the applied-batch log; a batch already in the log is
+    skipped, and a merge that stopped before it was logged is simply redone.
+    Merging is idempotent, so replays change nothing.  Returns the table.
     """
     spark = t.spark
     root = root or new_work_dir(spark, "upsert_doc_headers")
-    log_path = posixpath.join(root, "_applied")
-    extract = t.doc_headers.withColumn("_batch", _batch_key("extracted_at", batch_unit))
+    log_path, table_path = posixpath.join(root, "_applied"), posixpath.join(root, "current")
+    block = F.floor(F.col("doc_entry") / F.lit(block_size)).cast("long")
+    extract = (t.doc_headers.withColumn("_batch", _batch_key("extracted_at", batch_unit))
+               .withColumn("entry_block", block))
     batches = [r["_batch"] for r in extract.select("_batch").distinct().orderBy("_batch").collect()]
-    schema = t.doc_headers.schema
-    log_schema = "batch string, version string, applied_at timestamp"
+    columns = t.doc_headers.columns
+    stored_schema = T.StructType(t.doc_headers.schema.fields + [T.StructField("entry_block", T.LongType(), True)])
+    log_schema = "batch string, applied_at timestamp"
 
-    def applied() -> DataFrame:
+    def read_or_none(path: str, schema) -> DataFrame | None:
         try:
-            return spark.read.schema(log_schema).parquet(log_path)
+            return spark.read.schema(schema).parquet(path)
         except Exception:
-            return spark.createDataFrame([], log_schema)
+            return None
 
-    done = {r["batch"]: r["version"] for r in applied().collect()}
-    current_path = max(done.values()) if done else None
+    log = read_or_none(log_path, log_schema)
+    done = {r["batch"] for r in log.collect()} if log is not None else set()
     for b in batches:
         if b in done:
             continue
-        current = spark.read.schema(schema).parquet(current_path) if current_path else None
-        merged = merge_header_batch(current, extract.filter(F.col("_batch") == b).drop("_batch"))
-        version = posixpath.join(root, f"v{len(done) + 1:06d}-{uuid.uuid4().hex[:8]}")
-        overwrite_table(merged, version)
-        append_table(spark.createDataFrame([(b, version, dt.datetime.now())], log_schema), log_path)
-        done[b] = version
-        current_path = version
-    if current_path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(current_path)
+        batch = extract.filter(F.col("_batch") == b).drop("_batch")
+        current = read_or_none(table_path, stored_schema)
+        if current is not None:
+            touched = batch.select("family", "entry_block").distinct()
+            current = current.join(touched, ["family", "entry_block"], "left_semi").select(*batch.columns)
+        merged = stage_copy(merge_header_batch(current, batch), "upsert_doc_headers")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("family", "entry_block").parquet(table_path))
+        append_table(spark.createDataFrame([(b, dt.datetime.now())], log_schema), log_path)
+        done.add(b)
+    stored = read_or_none(table_path, stored_schema)
+    if stored is None:
+        return spark.createDataFrame([], t.doc_headers.schema)
+    return stored.select(*columns)
 
 
 PUNCH_KEY = ["badge_id", "punch_date", "punch_time", "device_id"]
