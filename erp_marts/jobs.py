@@ -147,6 +147,10 @@ def partner_balance_check(spark: SparkSession, base: str) -> DataFrame:
     return finance.partner_balance_check(_t(spark, base))
 
 
+def journal_entry_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    return finance.journal_entry_balance_check(_t(spark, base))
+
+
 def customer_payment_days(spark: SparkSession, base: str) -> DataFrame:
     return finance.customer_payment_days(_t(spark, base))
 
@@ -206,6 +210,10 @@ def inventory_on_hand(spark: SparkSession, base: str) -> DataFrame:
     return inventory.inventory_on_hand(_t(spark, base))
 
 
+def inventory_valuation(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.inventory_valuation(_t(spark, base))
+
+
 def stock_age(spark: SparkSession, base: str, run_ts="2025-01-01 12:00:00") -> DataFrame:
     return inventory.stock_age(_t(spark, base), run_ts)
 

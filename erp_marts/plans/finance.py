@@ -129,6 +129,19 @@ def partner_balance_check(t: Tables) -> DataFrame:
                     (F.col("balance") - F.col("ledger_open")).cast(TOTAL).alias("difference")))
 
 
+def journal_entry_balance_check(t: Tables) -> DataFrame:
+    """Ledger entries whose lines do not balance: debit total against credit total per entry.
+
+    A well-formed ledger returns no rows; any row points at an entry broken in
+    the extract (missing or duplicated lines) before it reaches the marts.
+    """
+    return (t.journal_lines.groupBy("trans_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 sum_total(_z("debit")).alias("debit"), sum_total(_z("credit")).alias("credit"))
+            .withColumn("difference", (F.col("debit") - F.col("credit")).cast(TOTAL))
+            .filter(F.col("difference") != 0))
+
+
 def customer_payment_days(t: Tables) -> DataFrame:
     """Amount-weighted and longest days from invoice posting to settlement per customer."""
     invoices = (t.journal_lines.filter(F.col("trans_type") == 13)

@@ -152,6 +152,32 @@ def stock_age(t: Tables, run_ts: str | dt.datetime = "2025-01-01 12:00:00") -> D
                     "received", "quantity", F.bround(elapsed, 0).cast("int").alias("age_days")))
 
 
+def average_purchase_price(t: Tables, fx: float = DEFAULT_FX) -> DataFrame:
+    """Quantity-weighted average purchase price per item in USD, over all history.
+
+    Lines of current, non-cancelled goods receipts and purchase invoices with a
+    positive quantity count; VND prices are converted at ``fx``.
+    """
+    heads = t.current_headers(PURCHASE_FAMILIES).filter(F.col("canceled") == "N")
+    purchases = t.distinct_lines(PURCHASE_FAMILIES).join(
+        heads.select("family", "doc_entry"), ["family", "doc_entry"], "left_semi")
+    p = F.when(F.col("currency") == "VND", F.col("price").cast("double") / F.lit(fx)).otherwise(F.col("price").cast("double"))
+    return (purchases.filter(F.col("quantity") > 0)
+            .groupBy("item_code")
+            .agg((F.sum(p * F.col("quantity").cast("double")) / F.sum(F.col("quantity").cast("double")))
+                 .alias("avg_price")))
+
+
+def inventory_valuation(t: Tables, fx: float = DEFAULT_FX) -> DataFrame:
+    """Net quantity on hand per item valued at its average USD purchase price.
+
+    Items never purchased keep a NULL price and value.
+    """
+    return (inventory_on_hand(t).join(average_purchase_price(t, fx), "item_code", "left")
+            .select("item_code", "on_hand", F.col("avg_price").alias("unit_cost_usd"),
+                    (F.col("on_hand").cast("double") * F.col("avg_price")).alias("value_usd")))
+
+
 def serial_movements(t: Tables, as_of: str | dt.date = "2025-01-01", days: int = 30,
                      fx: float = DEFAULT_FX) -> DataFrame:
     """Serial movements of the last ``days`` valued at the serial's USD purchase price.
@@ -167,11 +193,7 @@ def serial_movements(t: Tables, as_of: str | dt.date = "2025-01-01", days: int =
         heads.select("family", "doc_entry"), ["family", "doc_entry"], "left_semi")
     serial_price = (purchases.filter((F.col("currency") == "USD") & F.col("serials").isNotNull())
                     .select(F.explode("serials").alias("serial"), F.col("price").cast("double").alias("serial_price")))
-    p = F.when(F.col("currency") == "VND", F.col("price").cast("double") / F.lit(fx)).otherwise(F.col("price").cast("double"))
-    avg_price = (purchases.filter(F.col("quantity") > 0)
-                 .groupBy("item_code")
-                 .agg((F.sum(p * F.col("quantity").cast("double")) / F.sum(F.col("quantity").cast("double")))
-                      .alias("avg_price")))
+    avg_price = average_purchase_price(t, fx)
     return (moves.join(serial_price, "serial", "left")
             .join(avg_price, "item_code", "left")
             .select("serial", "item_code", "family", "doc_entry", "line_num", "move_date", "whs_code",
