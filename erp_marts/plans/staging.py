@@ -88,6 +88,19 @@ def stage_doc_lines(t: Tables, as_of="2025-07-01", run_ts=DEFAULT_RUN_TS,
     return publish(staged_lines(t, as_of, run_ts), target, "stage_doc_lines", ["family"])
 
 
+def stage_documents_bucketed(t: Tables, headers_table: str, lines_table: str, as_of="2025-07-01",
+                             run_ts=DEFAULT_RUN_TS, buckets: int = 64) -> None:
+    """Stage headers and lines as catalog tables bucketed and sorted on the document key.
+
+    Both tables use the same bucket count on ``(family, doc_entry)``, so the
+    marts' header-line joins read matching buckets side by side without
+    shuffling either table; see :meth:`Tables.from_staged_tables`.
+    """
+    for df, name in ((staged_headers(t, as_of, run_ts), headers_table), (staged_lines(t, as_of, run_ts), lines_table)):
+        (df.write.mode("overwrite").bucketBy(buckets, "family", "doc_entry")
+         .sortBy("family", "doc_entry").saveAsTable(name))
+
+
 MASTER_TABLES = ("partners", "products", "item_groups", "employees", "code_lookups")
 
 

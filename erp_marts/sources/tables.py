@@ -64,6 +64,13 @@ class Tables:
         lines = spark.read.parquet(lines_path).select(*SCHEMAS["doc_lines"].fieldNames())
         return cls(spark, base, {"doc_headers": heads, "doc_lines": lines}, prepared=True)
 
+    @classmethod
+    def from_staged_tables(cls, spark: SparkSession, base: str, headers_table: str, lines_table: str) -> "Tables":
+        """Like :meth:`from_staging`, over catalog tables bucketed on the document key."""
+        heads = spark.table(headers_table).select(*SCHEMAS["doc_headers"].fieldNames())
+        lines = spark.table(lines_table).select(*SCHEMAS["doc_lines"].fieldNames())
+        return cls(spark, base, {"doc_headers": heads, "doc_lines": lines}, prepared=True)
+
     def current_headers(self, families: Iterable[str] | None = None) -> DataFrame:
         """Current version of each document header, optionally for some families."""
         if not self.prepared:

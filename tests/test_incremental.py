@@ -141,3 +141,26 @@ def test_marts_on_staged_tables_match_raw_extract(spark, sf0001):
     # Family folders are pruned when a mart reads one family.
     plan = sales.open_order_backlog(staged)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(family" in plan
+
+
+def test_bucketed_staging_joins_lines_to_headers_without_shuffle(spark, sf0001):
+    raw = Tables(spark, sf0001)
+    heads, lines = "staged_headers_case", "staged_lines_case"
+    staging.stage_documents_bucketed(raw, heads, lines, buckets=8)
+    staged = Tables.from_staged_tables(spark, sf0001, heads, lines)
+    from erp_marts.plans import sales
+
+    df = sales.open_order_backlog(staged)
+    assert rows(df) == rows(sales.open_order_backlog(raw))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sales.salesperson_monthly_sales(staged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines_of_plan = plan.splitlines()
+    join = next(i for i, ln in enumerate(lines_of_plan) if "SortMergeJoin [family" in ln)
+    scan = next(i for i, ln in enumerate(lines_of_plan) if f"default.{heads}" in ln)
+    assert "Bucketed: true" in lines_of_plan[scan]
+    assert not any("Exchange" in ln for ln in lines_of_plan[join:scan + 1])
+    spark.sql(f"DROP TABLE IF EXISTS {heads}")
+    spark.sql(f"DROP TABLE IF EXISTS {lines}")
