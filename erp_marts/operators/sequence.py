@@ -1,0 +1,66 @@
+"""Numbering rows within groups without putting a whole group into one task.
+
+``row_number`` over a window partitioned by the group sends every row of a
+group to one task, which stalls when one group (a ticket, a customer) holds a
+large share of the rows.  Here the rows are range-partitioned on the group
+and the ordering columns instead, so a large group is cut into consecutive
+slices on several tasks.  Each task numbers its slice in order; a small table
+of slice sizes per group (at most one row per task and group) gives each
+slice its starting offset.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _local_numbers(group: str):
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, count, seen = None, 0, False
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_local=pd.Series(dtype="int64"))
+                continue
+            g = pdf[group]
+            prev = g.shift()
+            if seen:
+                prev.iloc[0] = last
+            same = (g == prev) | (g.isna() & prev.isna())
+            if not seen:
+                same.iloc[0] = False
+            run = (~same).cumsum()
+            local = pdf.groupby(run).cumcount() + 1
+            if seen and bool(same.iloc[0]):
+                local[run == run.iloc[0]] += count
+            last, count, seen = g.iloc[-1], int(local.iloc[-1]), True
+            yield pdf.assign(_local=local.astype("int64"))
+    return number
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[str], out: str = "seq",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its ``group`` by ``order`` (NULLs first).
+
+    Rows that are equal in every ordering column get consecutive numbers in
+    an unspecified order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order] + [F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id()))
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
+    numbered = ranged.mapInPandas(_local_numbers(group), schema)
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (numbered.groupBy("_pid", group).agg(F.max("_local").alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select(F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"), "_off"))
+    joined = numbered.join(offsets, (F.col("_pid") == F.col("_opid"))
+                           & F.col(group).eqNullSafe(F.col("_ogroup")), "inner")
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).cast("int").alias(out))
