@@ -67,3 +67,9 @@ def test_lookups_read_only_needed_columns(spark, sf0001):
 def test_timesheet_reads_only_its_month_of_punches(spark, sf0001):
     scans = _scan_lines(jobs.monthly_timesheet(spark, sf0001), "punches")
     assert any("GreaterThanOrEqual(punch_date" in s and "LessThanOrEqual(punch_date" in s for s in scans)
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
+    text = plan_text(jobs.top_customers_by_region(spark, sf0001))
+    partial = text.index("WindowGroupLimit")
+    assert "Partial" in text and text.rfind("Exchange", 0, partial) < text.find("Partial", partial)
