@@ -70,6 +70,7 @@ def test_timesheet_reads_only_its_month_of_punches(spark, sf0001):
 
 
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
-    text = plan_text(jobs.top_customers_by_region(spark, sf0001))
-    partial = text.index("WindowGroupLimit")
-    assert "Partial" in text and text.rfind("Exchange", 0, partial) < text.find("Partial", partial)
+    lines = plan_text(jobs.top_customers_by_region(spark, sf0001)).splitlines()
+    final = next(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and ln.rstrip().endswith("Final"))
+    partial = next(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and ln.rstrip().endswith("Partial"))
+    assert any("Exchange" in ln for ln in lines[final:partial])
