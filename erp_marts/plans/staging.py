@@ -10,6 +10,7 @@ after a stop neither loses nor repeats rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import posixpath
 import uuid
 
@@ -30,6 +31,7 @@ from erp_marts.sources.sinks import (
 )
 from erp_marts.sources.tables import Tables, as_date, as_timestamp
 
+LOG = logging.getLogger(__name__)
 DEFAULT_RUN_TS = "2025-07-01 00:00:00"
 STAGING_MONTHS = 48
 
@@ -290,6 +292,7 @@ def skip_empty_extract(t: Tables, day: str | dt.date = "2024-11-15",
         rows = spark.read.schema(PUNCHES).parquet(path).count()
         replaced = True
     else:
+        LOG.warning("punch extract for %s is empty; the staged table at %s was left as it was", d, path)
         rows, replaced = 0, False
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()),
                            T.StructField("replaced", T.BooleanType())])
