@@ -164,3 +164,15 @@ def test_bucketed_staging_joins_lines_to_headers_without_shuffle(spark, sf0001):
     assert not any("Exchange" in ln for ln in lines_of_plan[join:scan + 1])
     spark.sql(f"DROP TABLE IF EXISTS {heads}")
     spark.sql(f"DROP TABLE IF EXISTS {lines}")
+
+
+def test_empty_extract_leaves_the_staged_table_alone(spark, sf0001):
+    t = Tables(spark, sf0001)
+    target = posixpath.join(tempfile.mkdtemp(prefix="guard-"), "punches")
+    day = t.punches.select(F.to_date("punch_date").alias("d")).first().d
+    first = staging.skip_empty_extract(t, day, target).first()
+    assert first.replaced and first.rows > 0
+    before = rows(spark.read.parquet(target))
+    empty = staging.skip_empty_extract(t, "2030-01-01", target).first()
+    assert (empty.rows, empty.replaced) == (0, False)
+    assert rows(spark.read.parquet(target)) == before
