@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 SALES_FAMILIES = ("order", "draft", "invoice", "return", "credit")
 HEADER_KEY = ("family", "doc_entry")
 VERSION_ORDER = ("update_date", "extracted_at")
+#: Header columns that are large per row; marts read them only when they need them.
+WIDE_HEADER_COLUMNS = ("comments", "landed_costs")
 
 
 def _orderable(dtype: T.DataType) -> bool:

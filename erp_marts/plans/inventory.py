@@ -215,7 +215,7 @@ def landed_cost(t: Tables, lo: str | dt.date = "2024-01-01", hi: str | dt.date =
     costs are never multiplied across hops.  Freight is the item's FOB value
     over the purchase's net total times the cost amount.
     """
-    heads = t.current_headers()
+    heads = t.current_headers(keep_wide=("landed_costs",))
     lines = t.distinct_lines()
     lo_d, hi_d = date_lit(as_date(lo)), date_lit(as_date(hi))
     start = (heads.filter(F.col("family").isin(*PURCHASE_FAMILIES)

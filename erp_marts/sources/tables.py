@@ -71,11 +71,20 @@ class Tables:
         lines = spark.table(lines_table).select(*SCHEMAS["doc_lines"].fieldNames())
         return cls(spark, base, {"doc_headers": heads, "doc_lines": lines}, prepared=True)
 
-    def current_headers(self, families: Iterable[str] | None = None) -> DataFrame:
-        """Current version of each document header, optionally for some families."""
-        if not self.prepared:
-            return documents.current_headers(self["doc_headers"], families)
+    def current_headers(self, families: Iterable[str] | None = None, keep_wide: Iterable[str] = ()) -> DataFrame:
+        """Current version of each document header, optionally for some families.
+
+        The wide columns (free-text comments, landed-cost arrays) are left out
+        unless named in ``keep_wide``, so they are never read or shuffled by
+        marts that do not use them.  They come last in the version tie-break,
+        so leaving them out never changes which version is picked for the
+        other columns.
+        """
         heads = self["doc_headers"]
+        drop = [c for c in documents.WIDE_HEADER_COLUMNS if c not in set(keep_wide) and c in heads.columns]
+        heads = heads.drop(*drop)
+        if not self.prepared:
+            return documents.current_headers(heads, families)
         return heads if families is None else heads.filter(F.col("family").isin(list(families)))
 
     def distinct_lines(self, families: Iterable[str] | None = None) -> DataFrame:

@@ -74,3 +74,10 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
     final = next(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and ln.rstrip().endswith("Final"))
     partial = next(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and ln.rstrip().endswith("Partial"))
     assert any("Exchange" in ln for ln in lines[final:partial])
+
+
+def test_marts_do_not_read_header_comments(spark, sf0001):
+    for name in ("sales_detail", "sales_margin", "period_kpis", "overdue_balances"):
+        for scan in _scan_lines(getattr(jobs, name)(spark, sf0001), "doc_headers"):
+            schema = re.search(r"ReadSchema: struct<(.*)>", scan).group(1)
+            assert "comments" not in schema and "landed_costs" not in schema, name
