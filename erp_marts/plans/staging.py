@@ -188,6 +188,7 @@ def staff_directory(t: Tables) -> DataFrame:
 
 
 def stage_staff_directory(t: Tables, target: str | None = None) -> DataFrame:
+    """Replace the staged staff directory (cleaned names, usable company addresses)."""
     return publish(staff_directory(t), target, "stage_staff_directory")
 
 
@@ -211,6 +212,7 @@ def customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 
 def stage_customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
+    """Replace the staged customer class table with the typed, load-stamped sheet."""
     return publish(customer_classes(t, run_ts), target, "stage_customer_classes")
 
 
