@@ -79,17 +79,23 @@ def replace_window(fresh: DataFrame, table: str, date_col: str, cutoff_col: F.Co
 
     Every step can be repeated: a rerun after a stop recomputes the same
     staged set and reaches the same table.  ``fresh`` must not read ``table``.
+    Fresh rows dated before the cutoff (or undated) are rejected before the
+    table is touched, since they would land in months that must stay as they
+    are.
     """
     spark = fresh.sparkSession
     cutoff_month = F.trunc(F.to_date(cutoff_col), "month")
-    cutoff_ts = cutoff_col
     target = spark.table(table)
     cols = [c for c in target.columns if c != partition_col]
     keep_boundary = (target.filter((F.col(partition_col) == cutoff_month)
-                                   & (F.col(date_col) < cutoff_ts))
-                     .select(*cols))
-    staged = stage_copy(fresh.select(*cols).unionByName(keep_boundary), "replace_window")
-    staged = staged.withColumn(partition_col, F.trunc(F.to_date(F.col(date_col)), "month"))
+                                   & (F.col(date_col) < cutoff_col))
+                     .select(*cols, F.lit(False).alias("_fresh")))
+    staged = stage_copy(fresh.select(*cols, F.lit(True).alias("_fresh")).unionByName(keep_boundary),
+                        "replace_window")
+    outside = staged.filter(F.col("_fresh") & ~F.coalesce(F.col(date_col) >= cutoff_col, F.lit(False)))
+    if not outside.isEmpty():
+        raise ValueError(f"fresh rows for {table} lie outside the refreshed window")
+    staged = staged.drop("_fresh").withColumn(partition_col, F.trunc(F.to_date(F.col(date_col)), "month"))
     (staged.select(*target.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").insertInto(table))
 

@@ -383,3 +383,15 @@ def test_numbering_within_a_hot_group_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())
     want = sorted((tuple(r) for r in df.withColumn("seq", F.row_number().over(w)).collect()), key=key)
     assert got == want
+
+
+def test_replace_window_rejects_rows_outside_the_window(spark):
+    schema = "id int, doc_date timestamp_ntz"
+    table = "refresh_reject_case"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    ensure_partitioned_table(spark, table, spark.createDataFrame([], schema + ", doc_month date").schema, "doc_month")
+    stale = spark.createDataFrame([(1, dt.datetime(2023, 12, 1))], schema)
+    with pytest.raises(ValueError):
+        replace_window(stale, table, "doc_date", ts_lit(dt.date(2024, 1, 15)))
+    assert spark.table(table).count() == 0
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
