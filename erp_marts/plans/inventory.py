@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erp_marts.functions.scalar import date_lit, day, sum_total, ts_lit
+from erp_marts.functions.scalar import date_lit, day, sum_total
 from erp_marts.operators.chains import follow_to_root
 from erp_marts.operators.documents import lines_with_headers
 from erp_marts.operators.lookups import brand_names, code_names, salesperson_names, warehouse_names
@@ -144,8 +144,10 @@ def stock_age(t: Tables, run_ts: str | dt.datetime = "2025-01-01 12:00:00") -> D
     items = (t.products.select("item_code", "item_name", "group_code", "brand_code")
              .join(t.item_groups.select("group_code", "group_name"), "group_code", "inner")
              .join(brand_names(t.code_lookups), F.col("brand_code").cast("string") == F.col("brand_text"), "inner"))
-    run = ts_lit(as_timestamp(run_ts))
-    elapsed = (F.unix_micros(run.cast("timestamp")) - F.unix_micros(F.col("received").cast("timestamp"))) / 86400e6
+    run = as_timestamp(run_ts)
+    # Whole days to the run date plus the run's time of day, from calendar fields (no time zone involved).
+    day_part = (run - dt.datetime(run.year, run.month, run.day)).total_seconds() / 86400.0
+    elapsed = F.datediff(date_lit(run.date()), F.col("received")) + F.lit(day_part)
     return (stock.join(warehouse_names(t.code_lookups), "whs_code", "inner")
             .join(items, "item_code", "inner")
             .select("item_code", "item_name", "group_name", "brand_name", "whs_code", "whs_name", "kind",

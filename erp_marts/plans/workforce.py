@@ -41,15 +41,21 @@ def daily_attendance(t: Tables) -> DataFrame:
     return attendance_from_punches(t.punches, t.employees)
 
 
+def minute_of_day(c: str) -> F.Column:
+    return F.hour(c) * 60 + F.minute(c)
+
+
 def working_hours(checkin: str = "checkin", checkout: str = "checkout",
                   break_hours: float = 1.0) -> F.Column:
     """Hours between minute-truncated punches less the break, to one decimal.
 
     Minutes are counted between the punch times truncated to the minute, so
-    08:00:59 to 17:30:00 is 570 minutes.  NULL without a checkout.
+    08:00:59 to 17:30:00 is 570 minutes.  The count uses calendar fields of
+    the zone-free timestamps, so it does not depend on the session time zone.
+    NULL without a checkout.
     """
-    minutes = F.expr(
-        f"timestampdiff(MINUTE, date_trunc('minute', {checkin}), date_trunc('minute', {checkout}))")
+    minutes = (F.datediff(F.to_date(checkout), F.to_date(checkin)) * 1440
+               + minute_of_day(checkout) - minute_of_day(checkin))
     return F.round(minutes / F.lit(60.0) - F.lit(break_hours), 1)
 
 

@@ -57,3 +57,21 @@ def test_timesheet_has_every_person_every_day(spark, sf001):
     sheet = workforce.monthly_timesheet(t, "2024-11-16")
     assert sheet.count() == t.employees.count() * 15
     assert sheet.select("emp_id", "dates").distinct().count() == sheet.count()
+
+
+def test_hours_and_ages_do_not_depend_on_the_session_time_zone(spark, sf001):
+    t = Tables(spark, sf001)
+
+    def snapshot():
+        hours = sorted((r.emp_id, str(r.dates), r.working_hour)
+                       for r in workforce.monthly_timesheet(t, "2024-03-12").collect() if r.working_hour is not None)
+        ages = sorted((r.item_code, r.whs_code, r.kind, str(r.received), r.age_days)
+                      for r in inventory.stock_age(t, "2024-11-03 12:00:00").collect())
+        return hours, ages
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")     # a zone with daylight saving
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
