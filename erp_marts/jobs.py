@@ -214,6 +214,10 @@ def inventory_valuation(spark: SparkSession, base: str) -> DataFrame:
     return inventory.inventory_valuation(_t(spark, base))
 
 
+def stock_turnover(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.stock_turnover(_t(spark, base))
+
+
 def stock_age(spark: SparkSession, base: str, run_ts="2025-01-01 12:00:00") -> DataFrame:
     return inventory.stock_age(_t(spark, base), run_ts)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erp_marts.functions.scalar import date_lit, day, sum_total
@@ -180,6 +180,29 @@ def inventory_valuation(t: Tables, fx: float = DEFAULT_FX) -> DataFrame:
                     (F.col("on_hand").cast("double") * F.col("avg_price")).alias("value_usd")))
 
 
+def stock_turnover(t: Tables, fx: float = DEFAULT_FX) -> DataFrame:
+    """Monthly stock turnover per item: quantity out against average quantity on hand.
+
+    Movements are first summed per item and month; the running on-hand
+    quantity is a window over those monthly rows only.  ``turnover`` is the
+    month's out quantity over the mean of opening and closing quantity, NULL
+    when that mean is not positive; ``cogs_usd`` values the out quantity at
+    the item's average USD purchase price.
+    """
+    monthly = (movement_rows(t)
+               .groupBy("item_code", F.trunc("move_date", "month").alias("month"))
+               .agg(sum_total("in_qty").alias("in_qty"), sum_total("out_qty").alias("out_qty")))
+    upto = Window.partitionBy("item_code").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("in_qty") - F.col("out_qty")).over(upto).cast("decimal(38,6)")
+    rows = (monthly.withColumn("closing_qty", closing)
+            .withColumn("opening_qty", (F.col("closing_qty") - F.col("in_qty") + F.col("out_qty")).cast("decimal(38,6)")))
+    mean = (F.col("opening_qty").cast("double") + F.col("closing_qty").cast("double")) / 2
+    return (rows.join(average_purchase_price(t, fx), "item_code", "left")
+            .select("item_code", "month", "opening_qty", "in_qty", "out_qty", "closing_qty",
+                    F.when(mean > 0, F.col("out_qty").cast("double") / mean).alias("turnover"),
+                    (F.col("out_qty").cast("double") * F.col("avg_price")).alias("cogs_usd")))
+
+
 def serial_movements(t: Tables, as_of: str | dt.date = "2025-01-01", days: int = 30,
                      fx: float = DEFAULT_FX) -> DataFrame:
     """Serial movements of the last ``days`` valued at the serial's USD purchase price.

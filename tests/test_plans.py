@@ -22,7 +22,7 @@ PURE_JOBS = [
     "vat_reconciliation", "period_kpis", "balance_sheet", "income_statement", "cash_flow",
     "warehouse_journal", "purchase_detail", "landed_cost", "inventory_movements", "inventory_on_hand",
     "stock_age", "serial_movements", "serial_current_location", "inventory_valuation", "daily_attendance",
-    "monthly_timesheet", "journal_entry_balance_check",
+    "monthly_timesheet", "journal_entry_balance_check", "stock_turnover",
     "attendance_exceptions", "earliest_attendance_rows", "login_activity", "reconcile_doc_headers",
     "reconcile_attendance", "timesheet_outbox", "sales_report_outbox", "quarter_alert_outbox",
     "sales_forecast_next_quarter", "payment_delay_prediction",
