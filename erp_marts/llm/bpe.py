@@ -239,11 +239,11 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, content binary")
 
 
-def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def round_trip(docs: DataFrame, ranks_path: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Encodes and decodes every text in one pass and returns digests of both sides.
 
     ``ids_sha256`` is taken over the decimal ids joined by commas, ``decoded_sha256``
-    over the decoded bytes.
+    over the decoded bytes.  With ``keep_ids`` the token ids follow as ``ids``.
     """
     codec = _shared(docs.sparkSession, ranks_path)
 
@@ -251,16 +251,18 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for part in slices(batches, "text", CHUNK_BYTES):
             ids = codec().encode(_texts(part))
             back = codec().decode(ids)
+            kept = {"ids": pa.array(ids, pa.list_(pa.int32()))} if keep_ids else {}
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"),
                 "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                 "ids_sha256": [hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest()
                                for x in ids],
-                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in back]})
+                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in back]} | kept)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        run, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        + ", ids array<int>" * keep_ids)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
