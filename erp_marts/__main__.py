@@ -4,7 +4,8 @@
 
 ``name=value`` pairs are the job's business parameters (``as_of=2025-01-01``,
 ``run_ts=2025-01-01T06:00:00``, ``year=2024``), passed as text; jobs convert
-numbers themselves.  With ``--output`` the result is also written there as
+numbers themselves.  Parameters that take several values, like ``doc_nums``,
+are separated by commas.  With ``--output`` the result is also written there as
 Parquet (overwriting); jobs that maintain their own tables write them anyway.
 The session comes from ``spark-submit`` / the cluster configuration.
 """
@@ -12,6 +13,7 @@ The session comes from ``spark-submit`` / the cluster configuration.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from erp_marts import jobs
@@ -29,6 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job!r}")
     params = dict(p.split("=", 1) for p in args.params)
+    known = inspect.signature(fn).parameters
+    for name, text in params.items():
+        if name in known and isinstance(known[name].default, tuple):
+            params[name] = tuple(part.strip() for part in text.split(",") if part.strip())
     spark = build_session(app_name=f"erp_marts.{args.job}")
     df = fn(spark, args.base, **params)
     if args.output:

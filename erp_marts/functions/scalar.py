@@ -45,11 +45,6 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(v != "", v)
 
 
-def present(c: str | Column) -> Column:
-    """Predicate: not NULL and not empty."""
-    return col(c).isNotNull() & (col(c) != "")
-
-
 def day(c: str | Column) -> Column:
     """The calendar date of a timestamp."""
     return F.to_date(col(c))
@@ -60,10 +55,6 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(col(c)), "month")
 
 
-def quarter_start(c: str | Column) -> Column:
-    return F.trunc(F.to_date(col(c)), "quarter")
-
-
 def to_total(c: str | Column) -> Column:
     """Cast to the mart money type ``decimal(38,6)``."""
     return col(c).cast(TOTAL)
@@ -146,10 +137,6 @@ def quarter_label(c: str | Column) -> Column:
     return F.concat(F.year(col(c)).cast("string"), F.lit("Q"), F.quarter(col(c)).cast("string"))
 
 
-def month_of_quarter(c: str | Column) -> Column:
-    return ((F.month(col(c)) - 1) % 3 + 1).cast("int")
-
-
 def compact_number(c: str | Column) -> Column:
     """From 1e9 ``x.xx B``, from 1e6 ``x.xx M``, anything else the plain number.
 

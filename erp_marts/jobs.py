@@ -30,8 +30,8 @@ def sales_detail(spark: SparkSession, base: str, as_of="2025-01-01") -> DataFram
     return sales.sales_detail(_t(spark, base), as_of)
 
 
-def sales_detail_signed(spark: SparkSession, base: str, as_of="2025-01-01", doc_nums=None) -> DataFrame:
-    return sales.sales_detail_signed(_t(spark, base), as_of, doc_nums)
+def sales_detail_signed(spark: SparkSession, base: str, as_of="2025-01-01", doc_nums=()) -> DataFrame:
+    return sales.sales_detail_signed(_t(spark, base), as_of, [int(n) for n in doc_nums] or None)
 
 
 def sales_reassignment(spark: SparkSession, base: str, as_of="2025-01-01",
@@ -80,8 +80,9 @@ def approx_line_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_detail_refresh(spark: SparkSession, base: str, runs=("2024-07-01", "2025-01-01"),
-                         table: str | None = None) -> DataFrame:
-    return staging.sales_detail_refresh(_t(spark, base), runs, table)
+                         table: str | None = None, as_of=None) -> DataFrame:
+    """Refresh the stored fact for ``as_of``, or for each date in ``runs``."""
+    return staging.sales_detail_refresh(_t(spark, base), runs if as_of is None else (as_of,), table)
 
 
 def sales_by_customer_class(spark: SparkSession, base: str) -> DataFrame:
@@ -299,6 +300,16 @@ def validate_doc_lines(spark: SparkSession, base: str, clean_target: str | None
     return staging.validate_doc_lines(_t(spark, base), clean_target, quarantine_target)
 
 
+def stage_sales_adjust_time(spark: SparkSession, base: str, run_ts=staging.DEFAULT_RUN_TS,
+                            target: str | None = None) -> DataFrame:
+    return staging.stage_sales_adjust_time(_t(spark, base), run_ts, target)
+
+
+def stage_master_tables(spark: SparkSession, base: str, run_ts="2025-01-01 12:00:00",
+                        root: str | None = None) -> DataFrame:
+    return staging.stage_master_tables(_t(spark, base), run_ts, root)
+
+
 def skip_empty_extract(spark: SparkSession, base: str, day="2024-11-15", target: str | None = None) -> DataFrame:
     return staging.skip_empty_extract(_t(spark, base), day, target)
 
@@ -329,9 +340,9 @@ def timesheet_outbox(spark: SparkSession, base: str, as_of="2024-11-16", target:
 
 
 def sales_report_outbox(spark: SparkSession, base: str, fallback=reports.DEFAULT_FALLBACK_ADDRESS,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None, as_of="2024-11-15") -> DataFrame:
     """Write the attainment report outbox (nothing is sent) and return it."""
-    return publish(reports.sales_report_outbox(_t(spark, base), fallback), target, "sales_report_outbox")
+    return publish(reports.sales_report_outbox(_t(spark, base), fallback, as_of), target, "sales_report_outbox")
 
 
 def quarter_alert_outbox(spark: SparkSession, base: str, month="2024-11-01", target: str | None = None) -> DataFrame:

@@ -60,10 +60,13 @@ def current_headers(headers: DataFrame, families: Iterable[str] | None = None) -
 
 
 def distinct_lines(lines: DataFrame, families: Iterable[str] | None = None) -> DataFrame:
-    """Line rows with exact repeats removed, optionally for some families only."""
+    """Line rows with exact repeats removed, optionally for some families only.
+
+    Lines are dealt out by document first, which also serves the join with the headers.
+    """
     if families is not None:
         lines = lines.filter(F.col("family").isin(list(families)))
-    return lines.distinct()
+    return lines.repartition(*HEADER_KEY).distinct()
 
 
 def header_columns(headers: DataFrame, names: Sequence[str], prefix: str = "h_") -> DataFrame:

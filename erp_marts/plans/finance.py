@@ -52,7 +52,8 @@ def partner_aging(t: Tables, as_of: str | dt.date = "2024-06-30") -> DataFrame:
     """
     as_of = as_date(as_of)
     cut = ts_lit(as_of)
-    lines = (t.journal_lines.filter(F.col("ref_date") <= cut)
+    # Account lines name the account itself and can't match a partner.
+    lines = (t.journal_lines.filter((F.col("ref_date") <= cut) & (F.col("short_name") != F.col("account")))
              .join(_partners_of(t), F.col("short_name") == F.col("card_code"), "inner"))
     later = (t.reconciliations.filter(F.col("recon_date") > cut)
              .groupBy("trans_id", F.col("trans_row_id").alias("line_id"), "is_credit")
@@ -301,18 +302,32 @@ def _monthly_by_account(t: Tables) -> DataFrame:
             .agg(F.sum(_z("debit") - _z("credit")).alias("net")))
 
 
+#: Account of the line that carries what the income accounts have added up to.
+RESULT_ACCOUNT = "accumulated_result"
+
+
 def balance_sheet(t: Tables) -> DataFrame:
     """Balance-sheet lines per statement date (month end) and account.
 
     Balance-sheet accounts are classes 1 to 4; each line is the account's
     cumulative debit-minus-credit balance at the statement date, with the
-    month and year of that date.
+    month and year of that date.  An account stays on every later statement,
+    also after months without postings.  The other accounts' balances are one
+    line, the accumulated result, so the lines of a date add up to zero.
     """
-    monthly = _monthly_by_account(t).filter(F.substring("account", 1, 1).isin("1", "2", "3", "4"))
-    upto = Window.partitionBy("account").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return (monthly.withColumn("balance", F.sum("net").over(upto).cast(TOTAL))
-            .select(F.last_day("month").alias("to_date"), "account",
-                    F.substring("account", 1, 1).alias("account_class"), "balance")
+    own = F.substring("account", 1, 1).isin("1", "2", "3", "4")
+    monthly = (_monthly_by_account(t)
+               .groupBy(F.when(own, F.col("account")).otherwise(RESULT_ACCOUNT).alias("account"), "month")
+               .agg(F.sum("net").alias("net")))
+    by_month = Window.partitionBy("account").orderBy("month")
+    last = monthly.agg(F.max("month").alias("last_month"))
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("last_month"))
+    return (monthly.crossJoin(F.broadcast(last))  # one row
+            .withColumn("balance", F.sum("net").over(by_month).cast(TOTAL))
+            .withColumn("until", until)
+            .withColumn("to_date", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+            .select(F.last_day("to_date").alias("to_date"), "account",
+                    F.when(own, F.substring("account", 1, 1)).alias("account_class"), "balance")
             .withColumn("month", F.month("to_date"))
             .withColumn("year", F.year("to_date")))
 
@@ -348,23 +363,29 @@ def cash_flow(t: Tables, account: str = BANK_ACCOUNT) -> DataFrame:
             .withColumn("year", F.year("period_end")))
 
 
-def warehouse_journal(t: Tables, account: str = INVENTORY_ACCOUNT) -> DataFrame:
+def warehouse_journal(t: Tables, account: str = INVENTORY_ACCOUNT, users: DataFrame | None = None) -> DataFrame:
     """Stock postings with a derived offset account, cleaned memo and user name.
 
     The offset account is the line's contra account when it has one; else the
     inventory account itself for stock transfers (type 67) and the entry's
-    partner code for other postings.  The user is the staff member whose badge
-    number signed the entry.
+    partner code for other postings.  ``users`` names the system's users by
+    ``user_sign`` (column ``user_name``); without it names are NULL.
     """
     jl = t.journal_lines
+    stock = jl.filter(F.col("account") == account)
+    no_contra = F.length(F.coalesce(F.col("contra_act"), F.lit(""))) == 0
+    open_entries = stock.filter(no_contra & (F.col("trans_type") != 67)).select("trans_id").distinct()
     partner_of_entry = (jl.filter(F.col("short_name") != F.col("account"))
+                        .join(open_entries, "trans_id", "left_semi")
                         .groupBy("trans_id").agg(F.min("short_name").alias("entry_partner")))
-    users = t.employees.select(F.col("emp_id").alias("user_sign"), F.col("full_name").alias("user_name"))
-    stock = jl.filter(F.col("account") == account)
-    contra = F.when(F.length(F.coalesce(F.col("contra_act"), F.lit(""))) > 0, F.col("contra_act"))
-    offset = F.coalesce(contra, F.when(F.col("trans_type") == 67, F.col("account")).otherwise(F.col("entry_partner")))
-    return (stock.join(partner_of_entry, "trans_id", "left")
-            .join(users, "user_sign", "left")
+    if users is None:
+        named = stock.withColumn("user_name", F.lit(None).cast("string"))
+    else:
+        names = users.groupBy("user_sign").agg(F.min("user_name").alias("user_name"))
+        named = stock.join(names, "user_sign", "left")
+    offset = (F.when(~no_contra, F.col("contra_act")).when(F.col("trans_type") == 67, F.col("account"))
+              .otherwise(F.col("entry_partner")))
+    return (named.join(partner_of_entry, "trans_id", "left")
             .select("trans_id", "line_id", F.to_date("ref_date").alias("doc_date"), "trans_type",
                     "account", offset.alias("offset_account"),
                     F.coalesce("debit", F.lit(0)).cast(TOTAL).alias("debit"),

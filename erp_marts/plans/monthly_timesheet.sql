@@ -6,5 +6,5 @@ days AS (SELECT CAST(unnest(generate_series(DATE '2024-11-01', DATE '2024-11-15'
 SELECT e.emp_id, e.full_name, e.badge_name, days.dates,
   ['Hai', 'Ba', 'Tư', 'Năm', 'Sáu', 'Bảy', 'Chủ Nhật'][isodow(days.dates)] AS day_label,
   strftime(d.checkin, '%H:%M') AS checkin, strftime(d.checkout, '%H:%M') AS checkout,
-  CASE WHEN d.checkout IS NOT NULL THEN round(date_diff('minute', date_trunc('minute', d.checkin), date_trunc('minute', d.checkout)) / 60.0 - 1, 1) END AS working_hour
+  CASE WHEN d.checkout IS NOT NULL THEN (sign(date_diff('minute', date_trunc('minute', d.checkin), date_trunc('minute', d.checkout)) - 60) * ((abs(date_diff('minute', date_trunc('minute', d.checkin), date_trunc('minute', d.checkout)) - 60) * 10 + 30) // 60) / 10.0) END AS working_hour
 FROM employees e CROSS JOIN days LEFT JOIN d ON d.badge_id = e.emp_id AND d.dates = days.dates

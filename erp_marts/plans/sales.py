@@ -120,10 +120,11 @@ def sales_detail(t: Tables, as_of: str | dt.date = "2025-01-01",
         lines, heads,
         ["doc_num", "obj_type", "card_code", "u_card_code", "doc_status", "slp_code",
          "canceled", "doc_total", "gros_profit"])
-    joined = joined.join(
-        order_status,
-        (fam == "invoice") & (F.col("base_entry") == F.col("o_entry")) & (F.col("line_num") == F.col("o_line")),
-        "left")
+    # Lines without an order to look up get a key of their own that matches none, so that
+    # they spread over all tasks instead of meeting on NULL.
+    copied = F.when((fam == "invoice") & F.col("base_entry").isNotNull(), F.col("base_entry"))
+    joined = joined.withColumn("_order", F.coalesce(copied, -1 - F.abs("doc_entry"))).join(
+        order_status, (F.col("_order") == F.col("o_entry")) & (F.col("line_num") == F.col("o_line")), "left")
 
     keep = (
         ((fam == "order") & (F.col("line_status") == "O") & ~F.col("h_card_code").isin(house[:2]))

@@ -1,18 +1,15 @@
 """Warranty service history: ticket activities sequenced and classified.
 
-Activities are numbered within their ticket by a range-partitioned numbering
-(so a ticket with a huge number of activities is spread over several tasks),
-then two ``when`` chains assign the responsible team and the completion
+Activities are numbered within their ticket, which holds a few of them, then
+two ``when`` chains assign the responsible team and the completion
 status; the first matching rule wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erp_marts.operators.sequence import number_within
-
 #: Solution codes of the service desk, as used by the classification rules.
 INTAKE_SOLUTIONS = (1002, 1003, 1007)
 TECHNICIAN_SOLUTIONS = (1004, 1005, 1006, 1009, 1011, 1013, 1014, 1015, 1020)
@@ -44,9 +41,10 @@ def warranty_history(tickets: DataFrame, activities: DataFrame) -> DataFrame:
         F.col("technician_id").alias("act_technician_id"),
         F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in ("tech_first", "tech_middle", "tech_last")])
         .alias("technician_name"))
-    # Activity date then code; the remaining columns only break ties so the numbering is repeatable.
-    acts = number_within(acts, "call_id", ["activity_date", "clg_code", "solution_id", "status_id",
-                                           "act_technician_id", "technician_name"])
+    # By activity code; the remaining columns only break ties so the numbering is repeatable.
+    in_ticket = Window.partitionBy("call_id").orderBy("clg_code", "activity_date", "solution_id", "status_id",
+                                                      "act_technician_id", "technician_name")
+    acts = acts.withColumn("seq", F.row_number().over(in_ticket))
     acts = acts.withColumn("seq", F.when(F.col("clg_code").isNotNull(), F.col("seq")))
     rows = tickets.join(acts, "call_id", "left")
 

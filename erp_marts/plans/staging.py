@@ -26,8 +26,7 @@ from erp_marts.plans.sales import sales_detail, trailing_year_cutoff
 from erp_marts.schemas import MONEY, PUNCHES
 from erp_marts.session import new_work_dir
 from erp_marts.sources.sinks import (
-    append_table, ensure_partitioned_table, nonempty_guard, overwrite_table, quoted, replace_window,
-    stage_copy,
+    append_table, ensure_partitioned_table, nonempty_guard, overwrite_table, quoted, read_if_exists, replace_window, stage_copy,
 )
 from erp_marts.sources.tables import Tables, as_date, as_timestamp
 
@@ -131,7 +130,7 @@ def stage_masters(t: Tables, run_ts=DEFAULT_RUN_TS, root: str | None = None) ->
 def _whole_number(c: F.Column) -> F.Column:
     """Digits with optional comma thousands separators as money; NULL when unreadable."""
     ok = c.rlike(r"^[0-9]{1,3}(,[0-9]{3})+$") | c.rlike(r"^[0-9]+$")
-    return F.when(ok, F.regexp_replace(c, ",", "")).cast(MONEY)
+    return F.when(ok, F.regexp_replace(c, ",", "")).try_cast(MONEY)
 
 
 def _year_month(c: F.Column) -> F.Column:
@@ -162,7 +161,7 @@ def typed_sales_targets(t: Tables) -> tuple[DataFrame, DataFrame]:
         F.struct(*[F.col(c) for c in raw.columns]).alias("_raw"))
     reason = (F.when(F.col("slp_code").isNull(), F.lit("slp_code empty or not an integer"))
               .when(F.col("year_month").isNull(), F.lit("year_month empty or not YYYY-MM-DD / M/YYYY"))
-              .when(F.col("target").isNull(), F.lit("target empty or not a whole number")))
+              .when(F.col("target").isNull(), F.lit("target empty, too large or not a whole number")))
     flagged = typed.withColumn("reason", reason)
     good = (flagged.filter(F.col("reason").isNull())
             .select("dealer_code", "dealer_name", "salesman", "slp_code", "year_month", "target",
@@ -216,6 +215,27 @@ def stage_customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None
     return publish(customer_classes(t, run_ts), target, "stage_customer_classes")
 
 
+def stage_sales_adjust_time(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
+    """Replace the staged copy of the sales time-adjustment sheet; its values stay as typed by hand."""
+    return publish(_stamp(t.sales_time_adjustments, run_ts), target, "stage_sales_adjust_time")
+
+
+def stage_master_tables(t: Tables, run_ts=DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    """Stage products, item groups, employees and code lookups, and return all their rows.
+
+    ``table_name`` tells the tables apart; columns that a table lacks are NULL.
+    """
+    root = root or new_work_dir(t.spark, "stage_master_tables")
+    names = ("products", "item_groups", "employees", "code_lookups")
+    staged = [stage_master(t, name, run_ts, posixpath.join(root, name)).withColumn("table_name", F.lit(name))
+              for name in names]
+    whole = staged[0]
+    for part in staged[1:]:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    first = [c for c in whole.columns if c not in ("table_name", "loaded_at")]
+    return whole.select("table_name", *first, "loaded_at")
+
+
 def read_sheet(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read a sheet export with every column as text and trimmed column names."""
     if fmt == "csv":
@@ -305,11 +325,6 @@ def skip_empty_extract(t: Tables, day: str | dt.date = "2024-11-15",
 # Incremental loads with recorded progress
 
 
-def _batch_key(c: str, unit: str) -> F.Column:
-    fmt = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}[unit]
-    return F.date_format(F.col(c), fmt)
-
-
 def merge_header_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Current table after one batch: per key the greatest ``(update_date, extracted_at)``."""
     both = batch if current is None else current.unionByName(batch)
@@ -329,47 +344,48 @@ def upsert_doc_headers(t: Tables, root: str | None = None, batch_unit: str = "ye
     ``extracted_at`` and applied in order.  The keyed table is stored by
     family and block of document numbers; a document never changes block, so
     a merge reads and rewrites only the blocks its batch touches (dynamic
-    partition overwrite), after staging the merged rows.  Each applied batch
-    is then recorded in the applied-batch log; a batch already in the log is
-    skipped, and a merge that stopped before it was logged is simply redone.
-    Merging is idempotent, so replays change nothing.  Returns the table.
+    partition overwrite), after staging the merged rows.  The greatest
+    extraction time merged so far is recorded after each batch.  The next run
+    merges the rows from that time on, inclusive, and those without a time:
+    merging is idempotent, so rows merged twice change nothing, and a merge
+    that stopped before it was recorded is simply redone.  Returns the table.
     """
     spark = t.spark
     root = root or new_work_dir(spark, "upsert_doc_headers")
-    log_path, table_path = posixpath.join(root, "_applied"), posixpath.join(root, "current")
-    block = F.floor(F.col("doc_entry") / F.lit(block_size)).cast("long")
-    extract = (t.doc_headers.withColumn("_batch", _batch_key("extracted_at", batch_unit))
-               .withColumn("entry_block", block))
-    batches = [r["_batch"] for r in extract.select("_batch").distinct().orderBy("_batch").collect()]
-    columns = t.doc_headers.columns
+    log_path, table_path = posixpath.join(root, "_merged"), posixpath.join(root, "current")
     stored_schema = T.StructType(t.doc_headers.schema.fields + [T.StructField("entry_block", T.LongType(), True)])
-    log_schema = "batch string, applied_at timestamp"
-
-    def read_or_none(path: str, schema) -> DataFrame | None:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return None
+    log_schema = "merged_to timestamp_ntz, merged_at timestamp"
+    log = read_if_exists(spark, log_path, log_schema)
+    mark = log.agg(F.max("merged_to")).first()[0] if log is not None else None
 
-    log = read_or_none(log_path, log_schema)
-    done = {r["batch"] for r in log.collect()} if log is not None else set()
+    extracted = F.col("extracted_at")
+    block = F.floor(F.col("doc_entry") / F.lit(block_size)).cast("long")
+    extract = t.doc_headers.withColumn("entry_block", block)
+    if mark is not None:
+        extract = extract.filter(extracted.isNull() | (extracted >= ts_lit(mark)))
+    batches = (extract.groupBy(F.date_trunc(batch_unit, extracted).alias("unit"))
+               .agg(F.min(extracted).alias("first"), F.max(extracted).alias("last"))
+               .orderBy(F.col("unit").asc_nulls_last()).collect())
     for b in batches:
-        if b in done:
-            continue
-        batch = extract.filter(F.col("_batch") == b).drop("_batch")
-        current = read_or_none(table_path, stored_schema)
+        mine = extracted.isNull() if b["last"] is None else extracted.between(ts_lit(b["first"]), ts_lit(b["last"]))
+        batch = extract.filter(mine)
+        current = read_if_exists(spark, table_path, stored_schema)
         if current is not None:
             touched = batch.select("family", "entry_block").distinct()
             current = current.join(touched, ["family", "entry_block"], "left_semi").select(*batch.columns)
         merged = stage_copy(merge_header_batch(current, batch), "upsert_doc_headers")
+        # What comes again from the last run rewrites nothing unless it brings something new.
+        again = mark is not None and (b["last"] is None or b["first"] == mark)
+        if again and current is not None and merged.exceptAll(current.select(*merged.columns)).isEmpty():
+            continue
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("family", "entry_block").parquet(table_path))
-        append_table(spark.createDataFrame([(b, dt.datetime.now())], log_schema), log_path)
-        done.add(b)
-    stored = read_or_none(table_path, stored_schema)
+        if b["last"] is not None:
+            append_table(spark.createDataFrame([(b["last"], dt.datetime.now())], log_schema), log_path)
+    stored = read_if_exists(spark, table_path, stored_schema)
     if stored is None:
         return spark.createDataFrame([], t.doc_headers.schema)
-    return stored.select(*columns)
+    return stored.select(*t.doc_headers.columns)
 
 
 PUNCH_KEY = ["badge_id", "punch_date", "punch_time", "device_id"]
@@ -379,37 +395,38 @@ STORE_SCHEMA = T.StructType(PUNCHES.fields + [T.StructField("punch_month", T.Dat
 def load_punch_run(spark: SparkSession, punches: DataFrame, store: str, upto) -> None:
     """One run of the incremental punch load, up to upload time ``upto``.
 
-    Loads the punches uploaded after the stored watermark and up to ``upto``,
-    keeps the earliest upload of each punch within the run, skips punches the
-    store already holds (the store is partitioned by punch month, so only the
-    months touched by the run are read), appends, then advances the
-    watermark.  A run that stopped after appending is repeated without
-    duplicates because stored punches are skipped.
+    Loads the punches uploaded from the stored watermark on and up to
+    ``upto``.  The watermark's own time is included, as punches may arrive
+    later with the same upload time.  Of each punch the earliest upload
+    counts, and punches that the store already holds are skipped; only the
+    punch months of the run are read for that.  Then the rows are appended and
+    the watermark advances, so a run that stopped in between can be repeated.
     """
     mark_path = posixpath.join(store, "_watermark")
     data_path = posixpath.join(store, "punches")
     mark_schema = "watermark timestamp_ntz, run_at timestamp"
-    try:
-        marks = spark.read.schema(mark_schema).parquet(mark_path)
-        last = marks.agg(F.max("watermark")).first()[0]
-    except Exception:
-        last = None
-    upto_ts = ts_lit(as_timestamp(upto))
-    new = punches.filter(F.col("uploaded_at") <= upto_ts)
+    marks = read_if_exists(spark, mark_path, mark_schema)
+    last = marks.agg(F.max("watermark")).first()[0] if marks is not None else None
+    new = punches.filter(F.col("uploaded_at") <= ts_lit(as_timestamp(upto)))
     if last is not None:
-        new = new.filter(F.col("uploaded_at") > ts_lit(last))
+        new = new.filter(F.col("uploaded_at") >= ts_lit(last))
     new = (new.groupBy(*PUNCH_KEY).agg(F.min("uploaded_at").alias("uploaded_at"))
            .withColumn("punch_month", F.trunc(F.to_date("punch_date"), "month")))
-    try:
-        stored = spark.read.schema(STORE_SCHEMA).parquet(data_path)
-        stored = stored.select(*PUNCH_KEY, "punch_month")
-        new = new.join(stored, PUNCH_KEY + ["punch_month"], "left_anti")
-    except Exception:
-        pass
+    stored = read_if_exists(spark, data_path, STORE_SCHEMA)
+    if stored is not None:
+        new = new.join(stored_punches(stored, new), [new[c].eqNullSafe(F.col(f"stored_{c}")) for c in PUNCH_KEY],
+                       "left_anti")
     append_table(new.select(*PUNCHES.fieldNames(), "punch_month"), data_path, ["punch_month"])
     append_table(spark.createDataFrame([(as_timestamp(upto), dt.datetime.now())], mark_schema), mark_path)
 
 
+def stored_punches(store: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys of the stored punches of the months in ``new``, which prune the store's partitions."""
+    months = [row[0] for row in new.select("punch_month").distinct().collect()]
+    wanted = F.col("punch_month").isNull() | F.col("punch_month").isin([m for m in months if m is not None])
+    return store.filter(wanted).select(*[F.col(c).alias(f"stored_{c}") for c in PUNCH_KEY])
+
+
 def load_punches_incremental(t: Tables, store: str | None = None, run_unit: str = "year") -> DataFrame:
     """Append newly uploaded punches to the punch store, run after run.
 

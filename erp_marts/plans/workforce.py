@@ -46,17 +46,18 @@ def minute_of_day(c: str) -> F.Column:
 
 
 def working_hours(checkin: str = "checkin", checkout: str = "checkout",
-                  break_hours: float = 1.0) -> F.Column:
+                  break_minutes: int = 60) -> F.Column:
     """Hours between minute-truncated punches less the break, to one decimal.
 
     Minutes are counted between the punch times truncated to the minute, so
     08:00:59 to 17:30:00 is 570 minutes.  The count uses calendar fields of
     the zone-free timestamps, so it does not depend on the session time zone.
-    NULL without a checkout.
+    The division is exact, so half-way values round away from zero.  NULL
+    without a checkout.
     """
     minutes = (F.datediff(F.to_date(checkout), F.to_date(checkin)) * 1440
                + minute_of_day(checkout) - minute_of_day(checkin))
-    return F.round(minutes / F.lit(60.0) - F.lit(break_hours), 1)
+    return F.round((minutes - break_minutes).cast("decimal(12,0)") / F.lit(60), 1).cast("double")
 
 
 def monthly_timesheet(t: Tables, as_of: str | dt.date = "2024-11-16") -> DataFrame:

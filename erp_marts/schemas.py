@@ -98,6 +98,9 @@ CUSTOMER_CLASSES = _schema(
     ("cust_code", STR), ("cust_type", STR), ("channel", STR), ("cust_group", STR),
     ("class_key", STR), ("updated_time", STR), ("check_unique", STR))
 
+SALES_TIME_ADJUSTMENTS = _schema(
+    ("slp_code", STR), ("cust_code", STR), ("from_date", STR), ("new_slp_code", STR))
+
 #: Web/app activity log; used as the login log of the ERP clients.
 EVENTS = _schema(
     ("event_id", LONG), ("ts", TS), ("user_id", LONG), ("event_type", STR),
@@ -128,6 +131,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "punches": PUNCHES,
     "sales_targets": SALES_TARGETS,
     "customer_classes": CUSTOMER_CLASSES,
+    "sales_time_adjustments": SALES_TIME_ADJUSTMENTS,
     "events": EVENTS,
     "orders": ORDERS,
     "lineitem": LINEITEM,

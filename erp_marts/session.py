@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -52,7 +54,7 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state: ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), the SQL warehouse folder
+    When a local session names none (a laptop or a test), the SQL warehouse folder
     is used instead and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint`` writes to the same reliable place.
     """
@@ -60,6 +62,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_erp_marts_state")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

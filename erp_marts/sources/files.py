@@ -22,14 +22,6 @@ def sql_file_query(spark: SparkSession, path: str, params: dict | None = None) -
     return spark.sql(text, args=params or {})
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """CSV export with a header row; typed by ``schema`` when given, else every column is text."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
 def date_series(spark: SparkSession, start: str | dt.date, end: str | dt.date, name: str = "d") -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     return spark.range(1).select(

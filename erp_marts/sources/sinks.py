@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from erp_marts.session import shared_root
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of the Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Full refresh of the Parquet table at ``path``: partitions absent from ``df`` go too."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,6 +35,16 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there.  Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def nonempty_guard(df: DataFrame) -> bool:
     """True when the extract has at least one row (reads at most one row)."""
     return not df.isEmpty()

@@ -115,7 +115,8 @@ def sales_board_stream(spark: SparkSession, lines: DataFrame, t: Tables, table:
     line key plus two independent 64/32-bit hashes of the whole row, so the
     state keeps a few numbers per line instead of the full row.
     """
-    cols = [F.col(c) for c in lines.columns]
+    # Hashes skip NULLs, so each value goes with a mark of whether it is there.
+    cols = [c for name in lines.columns for c in (F.col(name), F.col(name).isNull())]
     unique = (lines.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
               .dropDuplicates(["family", "doc_entry", "line_num", "_h1", "_h2"]))
     heads = (t.current_headers().filter(F.col("canceled") == "N")

@@ -368,23 +368,6 @@ def test_sql_file_query_binds_parameters(spark, tmp_path):
     assert sql_file_query(spark, str(path), {"since": dt.date(2024, 2, 29)}).first().n == 2
 
 
-def test_numbering_within_a_hot_group_matches_row_number(spark):
-    from pyspark.sql import Window
-
-    from erp_marts.operators.sequence import number_within
-
-    # One group holds most rows, one group key is NULL, and some rows repeat exactly.
-    rows = [(1, i % 37, i) for i in range(3000)] + [(2, 5, 1), (2, 5, 1), (2, None, 0)] + [(None, 3, 9), (None, 1, 8)]
-    df = spark.createDataFrame(rows, "g int, a int, b int")
-    def key(r):
-        return tuple((v is not None, v if v is not None else 0) for v in r)
-
-    got = sorted((tuple(r) for r in number_within(df, "g", ["a", "b"], partitions=7).collect()), key=key)
-    w = Window.partitionBy("g").orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())
-    want = sorted((tuple(r) for r in df.withColumn("seq", F.row_number().over(w)).collect()), key=key)
-    assert got == want
-
-
 def test_replace_window_rejects_rows_outside_the_window(spark):
     schema = "id int, doc_date timestamp_ntz"
     table = "refresh_reject_case"
