@@ -137,7 +137,7 @@ class Codec:
 
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}  # ids of known words, four bytes each
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB"})
         self.db.register("given_merges", merges)
         self.db.register("given_tokens", pa.table({
@@ -154,8 +154,7 @@ class Codec:
             self.words.clear()
         self._learn({word for words in cut for word in words if word not in self.words})
         found = self.words.__getitem__
-        none = np.empty(0, dtype=np.int32)
-        return [np.concatenate(list(map(found, words))) if words else none for words in cut]
+        return [np.frombuffer(b"".join(map(found, words)), np.int32) for words in cut]
 
     def _learn(self, words: set[str]) -> None:
         short: list[tuple[str, bytes]] = []
@@ -163,7 +162,7 @@ class Codec:
         for word in words:
             raw = word.encode("utf-8")
             if (rank := self.ranks.get(raw)) is not None:
-                self.words[word] = np.array([rank], dtype=np.int32)
+                self.words[word] = np.int32(rank).tobytes()
             else:
                 (short if len(raw) <= LONG_WORD else long).append((word, raw))
         for at in range(0, len(short), QUERY_WORDS):
@@ -180,10 +179,10 @@ class Codec:
         self.db.register("start", start)
         rows = self.db.execute(query).fetchnumpy()
         self.db.unregister("start")
-        cuts = np.flatnonzero(np.diff(np.asarray(rows["word"]))) + 1
-        for (word, _), ids in zip(todo, np.split(np.asarray(rows["token"], np.int32), cuts),
-                                  strict=True):
-            self.words[word] = ids
+        cuts = 4 * np.searchsorted(np.asarray(rows["word"]), np.arange(len(todo) + 1))
+        ids = np.asarray(rows["token"], np.int32).tobytes()
+        for (word, _), at, to in zip(todo, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            self.words[word] = ids[at:to]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """Bytes that each list of ids stands for."""
