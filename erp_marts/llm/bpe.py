@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 #: Words kept per worker; beyond it the cache starts anew, which only costs time.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
 
 #: Bytes of text worked on at once, and words encoded by one recursive query.
 CHUNK_BYTES = 4_000_000
