@@ -34,6 +34,9 @@ from erp_marts.llm.workers import slices, text_bytes, value_offsets
 SKETCH = 64
 SKETCH_SLACK = 0.25
 
+#: Places in which a sketch may differ from a pivot's to share its comparison.
+NEAR_PIVOT = 12
+
 #: Texts compared at once, and the size up to which a bucket is not split again.
 BLOCK = 1024
 SMALL_BUCKET = 256
@@ -193,13 +196,25 @@ def _across(own: np.ndarray) -> np.ndarray | bool:
 
 
 def _by_sketch(agree: float) -> Callable[[pa.Table, np.ndarray], dict]:
+    """Joins all texts whose sketches agree enough, one pivot at a time.
+
+    The number of places in which sketches differ is a distance.  So whatever is a candidate
+    of a text near the pivot lies little farther from the pivot than a candidate may: all of
+    that is joined, and the texts near the pivot need no comparison of their own.
+    """
+    limit = SKETCH - math.ceil(agree * SKETCH)
+
     def compare(table: pa.Table, own: np.ndarray) -> dict:
         texts = np.asarray(table.column("text"))
         sketch = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, SKETCH)
-        same = np.zeros((len(texts), len(texts)), np.uint8)
-        for column in sketch.T:
-            same += column[:, None] == column[None, :]
-        label = _linked(texts, (same >= agree * SKETCH) & _across(own))
+        label, left = texts.copy(), np.arange(len(texts))
+        while len(left) > 1:
+            apart = np.count_nonzero(sketch[left] != sketch[left[0]], axis=1)
+            near = apart <= NEAR_PIVOT
+            labels = np.unique(label[left[apart <= limit + apart[near].max()]])
+            if len(labels) > 1:
+                label[np.isin(label, labels)] = labels[0]
+            left = left[~near]
         moved = label != texts
         return {"a": texts[moved], "b": label[moved]}
     return compare
