@@ -36,7 +36,8 @@ def follow_to_root(keys: DataFrame, links: DataFrame, key_cols: Sequence[str]) -
     parent = (links.groupBy(*k).agg(F.min(F.struct(*[F.col(c) for c in p])).alias("_p"))
               .select(*k, *[F.col(f"_p.{c}").alias(c) for c in p])
               .join(keys.select(*[F.col(c).alias(pc) for c, pc in zip(k, p)]), p, "left_semi"))
-    edge = parent.select(*[F.col(c).alias(f"cur_{c}") for c in k], *p)
+    # Every round joins this table, so it is worked out once.
+    edge = parent.select(*[F.col(c).alias(f"cur_{c}") for c in k], *p).checkpoint(eager=True)
 
     state = keys.select(*k, *[F.col(c).alias(f"cur_{c}") for c in k],
                         F.lit(0).alias("depth"),

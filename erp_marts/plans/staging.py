@@ -288,7 +288,7 @@ def validate_doc_lines(t: Tables, clean_target: str | None = None,
 
     Returns one row per failed rule of a line.
     """
-    checked = line_problems(t)
+    checked = stage_copy(line_problems(t), "validate_doc_lines")  # checked once for both tables
     cols = t.doc_lines.columns
     clean = checked.filter(F.size("reasons") == 0).select(*cols)
     failed = checked.filter(F.size("reasons") > 0).select(*cols, "reasons")
@@ -445,12 +445,8 @@ def load_punches_incremental(t: Tables, store: str | None = None, run_unit: str
 
 
 def read_punch_store(spark: SparkSession, store: str) -> DataFrame:
-    data_path = posixpath.join(store, "punches")
-    try:
-        return spark.read.schema(STORE_SCHEMA).parquet(data_path).select(
-            *PUNCHES.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], PUNCHES)
+    stored = read_if_exists(spark, posixpath.join(store, "punches"), STORE_SCHEMA)
+    return spark.createDataFrame([], PUNCHES) if stored is None else stored.select(*PUNCHES.fieldNames())
 
 
 # ---------------------------------------------------------------------------
