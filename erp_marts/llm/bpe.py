@@ -5,7 +5,7 @@ table.  A text is cut into words by the vocabulary's split pattern; the distinct
 words of a batch become token-position rows, and a recursive query joins
 neighbouring rows to the merge table and contracts each word's leftmost
 minimum-rank pair until no pair is left.  Decoding joins the ids back to their
-bytes and puts them together with an ordered aggregation.
+bytes and puts them together with an ordered aggregation, eight ids to a row.
 
 Results for odd input: a NULL or empty text has no tokens and decodes to no
 bytes; repeated rows are encoded once each; other columns are ignored.
@@ -17,6 +17,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,14 @@ CACHED_WORDS = 400_000
 
 #: Bytes of text worked on at once, and words encoded by one recursive query.
 CHUNK_BYTES = 4_000_000
-QUERY_WORDS = 20_000
+QUERY_WORDS = 50_000
 
 #: Bytes from which a word counts as long.
 LONG_WORD = 100
 
+#: Neighbouring tokens in a row while decoding: fewer rows have to be sorted.
+ROW_TOKENS = 8
+
 #: Rows are tokens with their place in the batch; words are one place apart, so the row
 #: at the end of a token is its neighbour in the same word.  Each step contracts the
 #: leftmost pair of least rank in every word that has a pair.
@@ -98,9 +102,10 @@ SELECT word, token FROM state
 QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, pos
 """
 
-_DECODE = """
-SELECT text, string_agg(v.hex, '' ORDER BY i.pos) AS hex
-FROM ids i JOIN vocabulary v ON v.token = i.token GROUP BY text
+_DECODE = f"""
+SELECT text, string_agg({" || ".join(f"v{k}.hex" for k in range(ROW_TOKENS))}, '' ORDER BY pos) AS hex
+FROM ids {" ".join(f"JOIN vocabulary v{k} ON v{k}.token = t{k}" for k in range(ROW_TOKENS))}
+GROUP BY text
 """
 
 
@@ -140,11 +145,12 @@ class Codec:
         self.words: dict[str, bytes] = {}  # ids of known words, four bytes each
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB"})
         self.db.register("given_merges", merges)
-        self.db.register("given_tokens", pa.table({
-            "token": pa.array(ranks.values(), pa.int32()),
-            "hex": pa.array([token.hex() for token in ranks])}))
+        self.db.register("given_tokens", pa.table({  # -1 fills up the last row of a text
+            "token": pa.array([-1, *ranks.values()], pa.int32()),
+            "hex": pa.array(["", *(token.hex() for token in ranks)])}))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given_tokens")
+        self.decimals = [str(i).encode() for i in range(max(ranks.values()) + 1)]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -152,7 +158,7 @@ class Codec:
         cut = [self.split(text) for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        self._learn({word for words in cut for word in words if word not in self.words})
+        self._learn(set(chain.from_iterable(cut)).difference(self.words))
         found = self.words.__getitem__
         return [np.frombuffer(b"".join(map(found, words)), np.int32) for words in cut]
 
@@ -189,15 +195,23 @@ class Codec:
         lengths = np.array([len(x) for x in ids], dtype=np.int64)
         if not lengths.sum():
             return [b""] * len(ids)
-        first = np.cumsum(lengths) - lengths
+        rows = -(-lengths // ROW_TOKENS)
+        first = np.cumsum(rows) - rows
+        shift = first * ROW_TOKENS - (np.cumsum(lengths) - lengths)
+        tokens = np.full(rows.sum() * ROW_TOKENS, -1, np.int32)
+        tokens[np.arange(lengths.sum()) + np.repeat(shift, lengths)] = np.concatenate(ids)
         self.db.register("ids", pa.table({
-            "text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-            "pos": (np.arange(lengths.sum()) - np.repeat(first, lengths)).astype(np.int32),
-            "token": np.concatenate(ids).astype(np.int32)}))
+            "text": np.repeat(np.arange(len(ids), dtype=np.int32), rows),
+            "pos": np.arange(rows.sum(), dtype=np.int32)}
+            | {f"t{k}": tokens[k::ROW_TOKENS].copy() for k in range(ROW_TOKENS)}))
         found = dict(self.db.execute(_DECODE).fetchall())
         self.db.unregister("ids")
         return [bytes.fromhex(found.get(i, "")) for i in range(len(ids))]
 
+    def digest(self, ids: np.ndarray) -> str:
+        """SHA-256 of the decimal ids joined by commas."""
+        return hashlib.sha256(b",".join(map(self.decimals.__getitem__, ids.tolist()))).hexdigest()
+
 
 def _shared(spark: SparkSession, ranks_path: str | None) -> Callable[[], Codec]:
     """The codec of the worker that calls it; the vocabulary's size bounds what is broadcast."""
@@ -254,8 +268,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None, keep_ids: bool =
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"),
                 "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
-                "ids_sha256": [hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest()
-                               for x in ids],
+                "ids_sha256": [codec().digest(x) for x in ids],
                 "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in back]} | kept)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
