@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erp_marts.plans import (
-    analytics, dimensions, finance, inventory, quality, reports, sales, staging, targets, workforce,
+    analytics, dimensions, finance, history, inventory, nightly, quality, reports, sales, staging, supply, targets,
+    workforce,
 )
 from erp_marts.streaming import upserts
 from erp_marts.plans.staging import publish
@@ -67,6 +68,23 @@ def open_order_backlog(spark: SparkSession, base: str) -> DataFrame:
     return sales.open_order_backlog(_t(spark, base))
 
 
+def items_bought_together(spark: SparkSession, base: str, min_invoices: int = 2) -> DataFrame:
+    return sales.items_bought_together(_t(spark, base), int(min_invoices))
+
+
+def sales_allocation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sales.sales_allocation(t, staging.typed_sales_adjustments(t))
+
+
+def document_status_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.document_status_history(_t(spark, base))
+
+
+def order_fulfilment(spark: SparkSession, base: str) -> DataFrame:
+    return supply.order_fulfilment(_t(spark, base))
+
+
 def return_rate_by_item(spark: SparkSession, base: str) -> DataFrame:
     return sales.return_rate_by_item(_t(spark, base))
 
@@ -219,6 +237,15 @@ def stock_turnover(spark: SparkSession, base: str) -> DataFrame:
     return inventory.stock_turnover(_t(spark, base))
 
 
+def goods_received_not_invoiced(spark: SparkSession, base: str, as_of="2024-12-31") -> DataFrame:
+    return supply.goods_received_not_invoiced(_t(spark, base), as_of)
+
+
+def replenishment_proposal(spark: SparkSession, base: str, as_of="2024-12-31", window_days: int = 90,
+                           cover_days: int = 30) -> DataFrame:
+    return supply.replenishment_proposal(_t(spark, base), as_of, int(window_days), int(cover_days))
+
+
 def stock_age(spark: SparkSession, base: str, run_ts="2025-01-01 12:00:00") -> DataFrame:
     return inventory.stock_age(_t(spark, base), run_ts)
 
@@ -310,6 +337,11 @@ def stage_master_tables(spark: SparkSession, base: str, run_ts="2025-01-01 12:00
     return staging.stage_master_tables(_t(spark, base), run_ts, root)
 
 
+def nightly_warehouse_load(spark: SparkSession, base: str, as_of="2025-01-01", run_ts=staging.DEFAULT_RUN_TS,
+                           root: str | None = None) -> DataFrame:
+    return nightly.nightly_warehouse_load(_t(spark, base), as_of, run_ts, root)
+
+
 def skip_empty_extract(spark: SparkSession, base: str, day="2024-11-15", target: str | None = None) -> DataFrame:
     return staging.skip_empty_extract(_t(spark, base), day, target)
 

@@ -25,7 +25,7 @@ from erp_marts.operators.documents import (
 from erp_marts.operators.lookups import (
     brand_names, code_names, partner_regions, product_lookup, salesperson_names, warehouse_names,
 )
-from erp_marts.schemas import MONEY
+from erp_marts.schemas import MONEY, TOTAL
 from erp_marts.sources.tables import Tables, as_date
 
 #: House accounts that are not real customers: internal transfer and showroom
@@ -448,3 +448,55 @@ def approx_line_value_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
             .select("group_name", "year", "lines",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def items_bought_together(t: Tables, min_invoices: int = 2) -> DataFrame:
+    """Pairs of items on at least ``min_invoices`` common invoices, with confidence and lift.
+
+    Items on fewer invoices cannot be part of such a pair and leave before pairs are formed.
+    """
+    baskets = (invoiced_lines(t, [], ("invoice",)).filter(F.col("item_code").isNotNull())
+               .select("doc_entry", "item_code").distinct())
+    total = baskets.agg(F.countDistinct("doc_entry").alias("baskets"))
+    counts = baskets.groupBy("item_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices)
+    usual = baskets.join(counts, "item_code", "left_semi")
+    pairs = (usual.withColumnRenamed("item_code", "item_a")
+             .join(usual.withColumnRenamed("item_code", "item_b"), "doc_entry")
+             .filter(F.col("item_a") < F.col("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together"))
+             .filter(F.col("together") >= min_invoices))
+    a, b, both = F.col("invoices_a"), F.col("invoices_b"), F.col("together").cast("double")
+    return (pairs.join(counts.toDF("item_a", "invoices_a"), "item_a").join(counts.toDF("item_b", "invoices_b"), "item_b")
+            .join(F.broadcast(total))  # a single row
+            .select("item_a", "item_b", "together", "invoices_a", "invoices_b", (both / a).alias("confidence"),
+                    (both * F.col("baskets") / (a.cast("double") * b)).alias("lift")))
+
+
+def sales_allocation(t: Tables, adjustments: DataFrame) -> DataFrame:
+    """Monthly net sales per salesperson before and after customers move to their new owners.
+
+    ``adjustments`` says from which day on a customer's sales by ``slp_code`` belong to
+    ``new_slp_code``; the latest day that has come decides, and an owner is not moved again.
+    """
+    moves = (adjustments.dropna(subset=["slp_code", "cust_code", "from_date", "new_slp_code"])
+             .groupBy(F.col("slp_code").alias("h_slp_code"), F.col("cust_code").alias("customer"))
+             .agg(F.collect_set(F.struct("from_date", "new_slp_code")).alias("moves")))
+    documents = (invoiced_lines(t, ["slp_code", "u_card_code", "doc_date"])
+                 .groupBy("family", "doc_entry", "h_slp_code", F.upper(F.trim("h_u_card_code")).alias("customer"),
+                          F.to_date("h_doc_date").alias("day"))
+                 .agg(F.sum(net_value()).alias("net")))
+    due = F.array_max(F.filter("moves", lambda m: m.from_date <= F.col("day")))
+    owned = (documents.join(moves, ["h_slp_code", "customer"], "left")
+             .groupBy("h_slp_code", F.coalesce(due.new_slp_code, F.col("h_slp_code")).alias("owner"),
+                      F.trunc("day", "month").alias("month"))
+             .agg(F.sum("net").cast(TOTAL).alias("net")))
+    net, none = F.col("net"), F.lit(0).cast(TOTAL)
+    side = lambda code, *sums: F.struct(code.alias("slp_code"), *[
+        s.alias(n) for s, n in zip(sums, ("booked", "moved_in", "moved_out", "allocated"), strict=True)])
+    code, owner = F.col("h_slp_code"), F.col("owner")
+    sides = (F.when(code.eqNullSafe(owner), F.array(side(code, net, none, none, net)))
+             .otherwise(F.array(side(code, net, none, net, none), side(owner, none, net, none, net))))
+    return (owned.select("month", F.explode(sides).alias("s")).groupBy("s.slp_code", "month")
+            .agg(*[sum_total(f"s.{c}").alias(c) for c in ("booked", "moved_in", "moved_out", "allocated")])
+            .select("slp_code", "month", ((F.month("month") - 1) % 3 + 1).alias("month_of_quarter"),
+                    "booked", "moved_in", "moved_out", "allocated"))

@@ -105,11 +105,16 @@ def stage_documents_bucketed(t: Tables, headers_table: str, lines_table: str, as
 MASTER_TABLES = ("partners", "products", "item_groups", "employees", "code_lookups")
 
 
-def stage_master(t: Tables, name: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
-    """Full typed copy of a master table with a load stamp."""
+def staged_master(t: Tables, name: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """All rows of a master table, stamped."""
     if name not in MASTER_TABLES:
         raise ValueError(f"not a master table: {name}")
-    return publish(_stamp(t[name], run_ts), target, f"stage_{name}")
+    return _stamp(t[name], run_ts)
+
+
+def stage_master(t: Tables, name: str, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
+    """Full typed copy of a master table with a load stamp."""
+    return publish(staged_master(t, name, run_ts), target, f"stage_{name}")
 
 
 def stage_partners(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
@@ -215,9 +220,23 @@ def stage_customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None
     return publish(customer_classes(t, run_ts), target, "stage_customer_classes")
 
 
+def typed_sales_adjustments(t: Tables) -> DataFrame:
+    """The sales time-adjustment sheet with clean customer codes, dates and numbers; NULL where unreadable.
+
+    Dates are ``YYYY-MM-DD`` or ``D/M/YYYY``.
+    """
+    number = lambda c: F.trim(c).try_cast("int").alias(c)
+    text = F.trim("from_date")
+    iso = F.regexp_replace(text, "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1")
+    return t.sales_time_adjustments.select(
+        number("slp_code"), F.upper(blank_to_null("cust_code")).alias("cust_code"),
+        F.when(iso.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), iso).try_cast("date").alias("from_date"),
+        number("new_slp_code"))
+
+
 def stage_sales_adjust_time(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None = None) -> DataFrame:
-    """Replace the staged copy of the sales time-adjustment sheet; its values stay as typed by hand."""
-    return publish(_stamp(t.sales_time_adjustments, run_ts), target, "stage_sales_adjust_time")
+    """Replace the typed staging copy of the sales time-adjustment sheet."""
+    return publish(_stamp(typed_sales_adjustments(t), run_ts), target, "stage_sales_adjust_time")
 
 
 def stage_master_tables(t: Tables, run_ts=DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
