@@ -2,10 +2,11 @@
 
 For each site the pages that contain a line are divided by all its pages; lines over the
 allowed share are boilerplate there and go, while the same line on another site may stay.
+Pages of identical text count as one, so that a page with many copies keeps its own prose.
 Lines are compared without white space at their ends; lines without a word always stay.
 
 Results for odd input: a NULL text stays NULL; a NULL site is a site of its own; repeated
-rows are pages like any other; other columns stay as they are.
+rows are cleaned alike; other columns stay as they are.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from erp_marts.llm.storage import stored
 
 #: Share of a site's pages from which a line is boilerplate, and the pages it needs at
-#: least, so that small sites keep what two pages happen to share.
-MAX_SHARE = 0.1
+#: least, so that small sites keep what two pages happen to share.  The share is low, since
+#: menus and notices often stand in one section of a site only.
+MAX_SHARE = 0.01
 MIN_PAGES = 5
 
 #: Boilerplate lines up to which the list is sent to all executors (16 bytes each).
@@ -30,10 +32,10 @@ _BLANK = "xxhash64('')"
 def boilerplate_lines(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """``site`` and the hashes ``lines`` of its boilerplate lines."""
-    pages = docs.select(F.col(site).alias("site"), "text")
-    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
-    counts = (pages.select("site", F.explode(F.expr(f"array_distinct({_KEYS})")).alias("line"))
-              .where(f"line <> {_BLANK}").groupBy("site", "line").agg(F.count("*").alias("pages"))
+    pages = docs.select(F.col(site).alias("site"), "text", F.xxhash64("text").alias("page"))
+    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("total"))
+    counts = (pages.select("site", "page", F.explode(F.expr(f"array_distinct({_KEYS})")).alias("line"))
+              .where(f"line <> {_BLANK}").groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
               .where(F.col("pages") >= min_pages))
     return (counts.join(totals, counts.site.eqNullSafe(totals.site))
             .where(F.col("pages") > max_share * F.col("total"))

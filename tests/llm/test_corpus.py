@@ -156,6 +156,14 @@ def test_lines_go_only_where_their_site_repeats_them(spark, monkeypatch, limit):
     assert got[99].text == "Menu\nrest" and got[100].text is None
 
 
+def test_lines_of_one_section_go_and_copied_pages_keep_their_prose(spark):
+    rows = [(i, f"Section menu\nown {i}" if i < 9 else f"own {i}", "a") for i in range(300)]
+    rows += [(i, "copied prose\nits second line", "a") for i in range(300, 330)]
+    got = by_id(boilerplate.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {i: row.text for i, row in got.items()} == {i: text.replace("Section menu\n", "") for i, text, _ in rows}
+    assert sum(row.n_dropped_lines for row in got.values()) == 9
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: dt.datetime(2024, 1, 1, hour)
     rows = [(1, "http://www.A.org/x/#f", at(1), False, 200, {"etag": "1", "type": "html"}, "old"),
