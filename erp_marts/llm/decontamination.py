@@ -1,11 +1,12 @@
 """Search of benchmark passages in documents, copied or reworded.
 
 Benchmark passages become TF-IDF vectors over their own words, with word weights counted
-over all documents.  A randomised singular value decomposition, summed over the passages'
-partitions, gives a latent space of a few dozen dimensions.  Windows of every document are
-projected into it, and pairs of window and passage with a high cosine are candidates.  A
-candidate counts if the longest common subsequence of words covers most of the passage, or
-a good part of it together with the passage's answer, its last sentence.
+over all documents.  For each group of passages a randomised singular value decomposition,
+summed over the passages' partitions, gives a latent space with a dimension for every passage,
+so none of them is blurred by the others.  Windows of every document are projected into these
+spaces, and pairs of window and passage that are not far apart are candidates.  A candidate
+counts if the longest common subsequence of words covers most of the passage, or a good part
+of it together with the passage's answer, its last sentence.
 
 Words are compared without case and punctuation.  Results for odd input: NULL or empty
 texts and passages match nothing; repeated rows match alike; other columns are ignored.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +26,19 @@ from pyspark.sql import functions as F
 from erp_marts.llm import hashes
 from erp_marts.llm.workers import slices, text_bytes
 
-#: Dimensions of the latent space, and those added while it is found.  With fewer dimensions
-#: than passages more windows look alike, which costs time in the exact comparison.
-DIMENSIONS = 256
+#: Passages that share a latent space, and the dimensions it has besides one for each of them.
+#: With fewer dimensions than passages, copies of the less weighty ones would not be found.
+GROUP_PASSAGES = 256
 EXTRA_DIMENSIONS = 16
 
 #: Words of a window; windows start every ``STEP`` words.
 WINDOW = 32
 STEP = 8
 
-#: Least cosine of a candidate, and the least part of a passage's weight in its window.
-MIN_COSINE = 0.3
-MIN_WEIGHT = 0.4
+#: Least cosine of a candidate, and the least part of a passage's weight in its window.  Both are
+#: low, since a reworded copy may lack just the rare words that weigh most.
+MIN_COSINE = 0.1
+MIN_WEIGHT = 0.25
 
 #: Least share of a passage's words in common order, and what is enough with the answer.
 MIN_COMMON = 0.8
@@ -52,7 +55,7 @@ _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
 
 class Index(NamedTuple):
-    """What a task needs to search one block of passages."""
+    """What a task needs to search one group of passages."""
 
     words: np.ndarray  #: sorted hashes of the passages' words
     weights: np.ndarray  #: weight of each word, and 0 for all others
@@ -101,12 +104,12 @@ def _document_frequencies(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarra
 
 
 def _latent_basis(passages: DataFrame, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the leading directions of the passages' TF-IDF matrix.
+    """An orthonormal basis of all directions of the passages' TF-IDF matrix.
 
     Each round multiplies the matrix and its transpose with the last basis: partitions
     add up the products of their own passages, and Spark the partitions.
     """
-    width = min(DIMENSIONS + EXTRA_DIMENSIONS, len(known), passages.count() + EXTRA_DIMENSIONS)
+    width = min(len(known), passages.count() + EXTRA_DIMENSIONS)
     basis = np.random.default_rng(7).standard_normal((len(known), width)).astype(np.float32)
     for _ in range(2):
         sent = passages.sparkSession.sparkContext.broadcast((known, weights, basis))
@@ -131,28 +134,39 @@ def _latent_basis(passages: DataFrame, known: np.ndarray, weights: np.ndarray) -
         product = np.zeros(basis.shape)
         product[sums["word"]] = np.stack(sums["row"])
         basis = np.linalg.qr(product)[0].astype(np.float32)
-    return basis[:, :DIMENSIONS]
+    return basis
 
 
-def build_index(docs: DataFrame, passages: DataFrame) -> Index | None:
-    """Index of ``item_id`` and ``text`` of one block of passages; None if they have no words."""
+def build_indexes(docs: DataFrame, passages: DataFrame) -> list[Index]:
+    """Indexes of ``item_id`` and ``text`` of one block of passages; none if they have no words."""
     rows = passages.toPandas().dropna(subset=["text"])
+    known = np.unique(_words(pa.array(rows["text"].astype(str), pa.string()))[0])
+    if not len(known):
+        return []
+    frequency, total = _document_frequencies(docs, known)
+    weights = np.log((total + 1) / (frequency + 1)).astype(np.float32)
+    groups = [rows[low:low + GROUP_PASSAGES] for low in range(0, len(rows), GROUP_PASSAGES)]
+    indexes = [_group_index(docs.sparkSession, group, known, weights) for group in groups]
+    return [index for index in indexes if index is not None]
+
+
+def _group_index(spark: SparkSession, rows: pd.DataFrame, known: np.ndarray, weights: np.ndarray) -> Index | None:
+    """Index of one group of passages, given the weights of all known words."""
     found, before = _words(pa.array(rows["text"].astype(str), pa.string()))
     if not len(found):
         return None
     parts = np.split(found, before[1:-1])
     last = [text.rstrip(" .!?\n").replace("!", ".").replace("?", ".").rpartition(".")[2] for text in rows["text"]]
     ends = _words(pa.array(last, pa.string()))
-    known = np.unique(found)
-    frequency, total = _document_frequencies(docs, known)
-    weights = np.append(np.log((total + 1) / (frequency + 1)), 0).astype(np.float32)
-    basis = _latent_basis(passages, known, weights)
+    own = np.unique(found)
+    weights = np.append(weights[np.searchsorted(known, own)], np.float32(0))
+    basis = _latent_basis(spark.createDataFrame([(text,) for text in rows["text"]], "text string"), own, weights)
     basis = np.append(basis, np.zeros((1, basis.shape[1]), np.float32), 0)
     basis *= weights[:, None]
-    latent = np.stack([basis[_places(known, words)].sum(0) for words in parts])
+    latent = np.stack([basis[_places(own, words)].sum(0) for words in parts])
     length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
     covered = np.minimum(1, WINDOW / np.diff(before).clip(1))
-    return Index(known, weights, basis, rows["item_id"].tolist(), parts, np.split(ends[0], ends[1][1:-1]),
+    return Index(own, weights, basis, rows["item_id"].tolist(), parts, np.split(ends[0], ends[1][1:-1]),
                  latent / length[:, None], MIN_WEIGHT * length * covered)
 
 
@@ -225,20 +239,22 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     result = spark.createDataFrame([], schema)
     for block in range(blocks):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = build_index(docs, own)
-        if index is None:
+        indexes = build_indexes(docs, own)
+        if not indexes:
             continue
-        sent = spark.sparkContext.broadcast(index)
+        sent = spark.sparkContext.broadcast(indexes)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text", TEXT_BYTES):
-                matches = list(_search(sent.value, *_words(part.column("text"))))
-                if matches:
-                    text, item, place, share = zip(*matches, strict=True)
-                    yield pa.record_batch({
-                        "doc_id": part.column("doc_id").take(pa.array(text)),
-                        "item_id": [sent.value.ids[i] for i in item],
-                        "at_word": pa.array(place, pa.int64()), "common": pa.array(share, pa.float64())})
+                words = _words(part.column("text"))
+                for index in sent.value:
+                    matches = list(_search(index, *words))
+                    if matches:
+                        text, item, place, share = zip(*matches, strict=True)
+                        yield pa.record_batch({
+                            "doc_id": part.column("doc_id").take(pa.array(text)),
+                            "item_id": [index.ids[i] for i in item],
+                            "at_word": pa.array(place, pa.int64()), "common": pa.array(share, pa.float64())})
 
         result = result.union(docs.mapInArrow(run, schema))
     return result

@@ -120,6 +120,16 @@ def test_benchmark_passages_are_found_copied_and_reworded(spark):
     assert decontamination.leaked_passages(docs, benchmark.where("false")).isEmpty()
 
 
+def test_short_passages_are_found_among_many_long_ones(spark):
+    items = [(i, " ".join(f"long{i}x{k}" for k in range(40))) for i in range(300)]
+    items += [(i, " ".join(f"short{i}x{k}" for k in range(8))) for i in range(300, 312)]
+    around = lambda i, k: " ".join(f"long{n}x{k}" for n in range(i % 10, 300, 10))
+    docs = [(i, f"{around(i, 1)} {text} {around(i, 2)}") for i, text in items[300:]]
+    found = decontamination.leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(300, 312)]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     texts = [(i, (text or "").encode()) for i, text in TEXTS]
     seen = Counter(t[p:p + 200] for _, t in texts for p in range(len(t) - 199))
