@@ -43,6 +43,8 @@ def read_pieces(path: str) -> list[tuple[str, float]]:
 
 
 def default_model_path() -> str:
+    """A vocabulary whose scores are merge ranks, not log probabilities: its counts compare texts
+    with each other, but are not those of the model's own tokenizer."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
