@@ -320,9 +320,9 @@ def balance_sheet(t: Tables) -> DataFrame:
                .groupBy(F.when(own, F.col("account")).otherwise(RESULT_ACCOUNT).alias("account"), "month")
                .agg(F.sum("net").alias("net")))
     by_month = Window.partitionBy("account").orderBy("month")
-    last = monthly.agg(F.max("month").alias("last_month"))
-    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("last_month"))
-    return (monthly.crossJoin(F.broadcast(last))  # one row
+    last = monthly.agg(F.max("month")).scalar()
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last)
+    return (monthly
             .withColumn("balance", F.sum("net").over(by_month).cast(TOTAL))
             .withColumn("until", until)
             .withColumn("to_date", F.explode(F.expr("sequence(month, until, interval 1 month)")))

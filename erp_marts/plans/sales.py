@@ -457,7 +457,7 @@ def items_bought_together(t: Tables, min_invoices: int = 2) -> DataFrame:
     """
     baskets = (invoiced_lines(t, [], ("invoice",)).filter(F.col("item_code").isNotNull())
                .select("doc_entry", "item_code").distinct())
-    total = baskets.agg(F.countDistinct("doc_entry").alias("baskets"))
+    total = baskets.agg(F.countDistinct("doc_entry")).scalar()
     counts = baskets.groupBy("item_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices)
     usual = baskets.join(counts, "item_code", "left_semi")
     pairs = (usual.withColumnRenamed("item_code", "item_a")
@@ -467,9 +467,8 @@ def items_bought_together(t: Tables, min_invoices: int = 2) -> DataFrame:
              .filter(F.col("together") >= min_invoices))
     a, b, both = F.col("invoices_a"), F.col("invoices_b"), F.col("together").cast("double")
     return (pairs.join(counts.toDF("item_a", "invoices_a"), "item_a").join(counts.toDF("item_b", "invoices_b"), "item_b")
-            .join(F.broadcast(total))  # a single row
             .select("item_a", "item_b", "together", "invoices_a", "invoices_b", (both / a).alias("confidence"),
-                    (both * F.col("baskets") / (a.cast("double") * b)).alias("lift")))
+                    (both * total / (a.cast("double") * b)).alias("lift")))
 
 
 def sales_allocation(t: Tables, adjustments: DataFrame) -> DataFrame:
