@@ -45,7 +45,7 @@ SMALL_BUCKET = 256
 SPLITS = 5
 MAX_DEPTH = 4
 
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 1_000_000
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -220,40 +220,60 @@ def _by_sketch(agree: float) -> Callable[[pa.Table, np.ndarray], dict]:
     return compare
 
 
+def _similar(table: pa.Table, own: np.ndarray, threshold: float) -> np.ndarray:
+    """Which members' n-gram sets are similar enough, as a matrix."""
+    grams = table.column("grams").combine_chunks()
+    sizes = np.diff(value_offsets(grams))
+    texts = len(sizes)
+    member = np.repeat(np.arange(texts), sizes)
+    _, code, count = np.unique(np.asarray(grams.flatten()), return_inverse=True, return_counts=True)
+    shared = count[code] > 1
+    column = (np.cumsum(count > 1) - 1)[code[shared]]
+    member = member[shared]
+    order = np.argsort(column, kind="stable")
+    column, member = column[order], member[order]
+    common = np.zeros((texts, texts), np.float32)
+    width = 4096
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [low, low + width])
+        has = np.zeros((texts, min(width, int(column[-1]) + 1 - low)), np.float32)
+        has[member[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    either = sizes[:, None] + sizes[None, :] - common
+    linked = (common >= threshold * either - 1e-3) & _across(own)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
 def _by_grams(threshold: float) -> Callable[[pa.Table, np.ndarray], dict]:
+    """Counts the links of every member, and joins linked ones."""
+
     def compare(table: pa.Table, own: np.ndarray) -> dict:
-        texts, copies = np.asarray(table.column("text")), np.asarray(table.column("copies"))
-        grams = table.column("grams").combine_chunks()
-        sizes = np.diff(value_offsets(grams))
-        member = np.repeat(np.arange(len(texts)), sizes)
-        _, code, count = np.unique(np.asarray(grams.flatten()), return_inverse=True, return_counts=True)
-        shared = count[code] > 1
-        column = (np.cumsum(count > 1) - 1)[code[shared]]
-        member = member[shared]
-        order = np.argsort(column, kind="stable")
-        column, member = column[order], member[order]
-        common = np.zeros((len(texts), len(texts)), np.float32)
-        width = 4096
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-            a, b = np.searchsorted(column, [low, low + width])
-            has = np.zeros((len(texts), min(width, int(column[-1]) + 1 - low)), np.float32)
-            has[member[a:b], column[a:b] - low] = 1
-            common += has @ has.T
-        either = sizes[:, None] + sizes[None, :] - common
-        linked = (common >= threshold * either - 1e-3) & _across(own)
-        np.fill_diagonal(linked, False)
-        links = linked @ copies
+        texts, linked = np.asarray(table.column("text")), _similar(table, own, threshold)
+        links = linked @ np.asarray(table.column("copies"))
         some = links > 0
         return {"a": texts[some], "b": _linked(texts, linked)[some], "links": links[some]}
     return compare
 
 
-def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8,
-                  recall: float = 0.99999) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
+def _least_similar(threshold: float) -> Callable[[pa.Table, np.ndarray], dict]:
+    """The first text by rank that each member is similar to."""
 
-    ``n_links`` counts the other documents with a similarity of at least ``threshold``;
-    ``class_id`` is the smallest id among the documents that links connect.
+    def compare(table: pa.Table, own: np.ndarray) -> dict:
+        texts, rank, linked = np.asarray(table.column("text")), np.asarray(table.column("rank")), _similar(
+            table, own, threshold)
+        order = np.lexsort((texts, rank))
+        some = linked.any(1)
+        first = order[linked[:, order].argmax(1)][some]
+        return {"near": texts[some], "rank": rank[first], "text": texts[first]}
+    return compare
+
+
+def _candidates(docs: DataFrame, size: int, threshold: float, recall: float
+                ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents with their sketch, the different texts, and the n-gram sets of candidates.
+
+    A ``bucket`` of the last holds all texts that sketches join, and ``members`` of them.
     """
     rows = stored(_sketches(docs, size), "sketches")
     texts = stored(rows.where("text IS NOT NULL").groupBy("text").agg(
@@ -266,7 +286,17 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8,
     members = (groups.join(sizes, "component")
                .select(F.col("component").alias("bucket"), F.col("node").alias("text"), "members")
                .join(texts.select("text", "copies"), "text"))
-    sets = _gram_sets(docs, size).join(members, "text").dropDuplicates(["text"])
+    return rows, texts, _gram_sets(docs, size).join(members, "text").dropDuplicates(["text"])
+
+
+def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8,
+                  recall: float = 0.99999) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other documents with a similarity of at least ``threshold``;
+    ``class_id`` is the smallest id among the documents that links connect.
+    """
+    rows, texts, sets = _candidates(docs, size, threshold, recall)
     exact = stored(_compared(sets, "copies grams", "a long, b long, links long", _by_grams(threshold)),
                    "links")
     classes = components(exact)
@@ -283,16 +313,41 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8,
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that have a near copy with a smaller id, in the same columns.
+def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8,
+                     recall: float = 0.99999) -> DataFrame:
+    """The documents without copies and near copies, in the same columns.
 
-    Of rows that repeat both id and text one stays; rows without an id all stay.
+    Every document that goes is similar to one that stays, and no two that stay are similar.
+    Of texts with the same n-grams the one with the smallest id stays (NULL last); of rows
+    that repeat both id and text one stays; texts without words stay.
     """
-    extra = similar_texts(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    left = docs.join(extra, "doc_id", "left_anti")
-    known = left.where("doc_id IS NOT NULL").withColumn("_same_text", F.xxhash64("text"))
-    return (known.dropDuplicates(["doc_id", "_same_text"]).select(*docs.columns)
-            .unionByName(left.where("doc_id IS NULL").select(*docs.columns)))
+    keyed = docs.select(F.struct("*").alias("doc"), F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")).alias("key"))
+    rows, texts, sets = _candidates(
+        keyed.select(F.col("key").alias("doc_id"), "doc.text"), size, threshold, recall)
+    # A text stays once it comes before all that it is similar to, and those go.  The smallest
+    # ids come first; after that the order is random, which settles long chains in a few rounds.
+    left = stored(sets.join(texts.select("text", F.coalesce(F.expr("try_cast(least_id.doc_id AS long)"), F.lit(2**62))
+                                         .alias("rank")), "text"), "undecided")
+    gone = None
+    while True:
+        near = (_compared(left, "rank grams", "near long, rank long, text long", _least_similar(threshold))
+                .groupBy("near").agg(F.min(F.struct("rank", "text")).alias("first")))
+        judged = stored(left.join(near, F.col("text") == F.col("near"), "left").select(
+            "bucket", "text", F.col("first.text").alias("first"),
+            F.coalesce(F.struct("rank", "text") < F.col("first"), F.lit(True)).alias("stays")), "judged")
+        staying = judged.where("stays").select(F.col("text").alias("first"))
+        dropped = judged.where("NOT stays").join(staying, "first", "left_semi").select("text")
+        gone = dropped if gone is None else gone.union(dropped)
+        unsettled = judged.where("NOT stays").join(dropped, "text", "left_anti").select("bucket").distinct()
+        left = stored(left.join(unsettled, "bucket", "left_semi").join(dropped, "text", "left_anti").drop("rank").join(
+            judged.select("text", F.when(F.col("stays"), -2**62).otherwise(0).alias("rank")), "text"), "undecided")
+        if left.isEmpty():
+            break
+    chosen = texts.join(gone, "text", "left_anti").select("text", F.col("least_id").alias("chosen"))
+    extra = (rows.where("text IS NOT NULL").join(chosen, "text", "left")
+             .where("chosen IS NULL OR doc_id <> chosen").select(F.col("doc_id").alias("key")).distinct())
+    return keyed.join(extra, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,31 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or not offsets[-1]:
         return np.empty(0, np.uint8), offsets
     return np.frombuffer(data, np.uint8)[first:first + int(offsets[-1])], offsets
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that split no group of equal ``key``, which must lie next to each other.
+
+    A batch ends with the first group that takes it beyond ``limit`` bytes in ``column``.
+    """
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for part in slices(batches, column, limit):
+        keys = np.asarray(part.column(key))
+        if size >= limit:
+            # The group that is still open ends where the key changes.
+            last = held[-1].column(key)[-1].as_py()
+            cut = int(np.argmax(keys != last)) if (keys != last).any() else len(keys)
+            held.append(part.slice(0, cut))
+            if cut == len(keys):
+                continue
+            yield _joined(held)
+            part, held, size = part.slice(cut), [], 0
+        held.append(part)
+        size += int(value_offsets(part.column(column))[-1])
+    if held:
+        yield _joined(held)
+
+
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]

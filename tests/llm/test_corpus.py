@@ -89,6 +89,19 @@ def test_large_buckets_and_blocks_lose_no_link(spark, monkeypatch):
         assert row.class_id == 0
 
 
+def test_every_near_copy_that_goes_is_similar_to_one_that_stays(spark):
+    """A chain: the first and last text are similar to the middle one, but not to each other."""
+    text = lambda changed: " ".join("other" if i in changed else w for i, w in enumerate(WORDS[:100]))
+    rows = [(1, text({20, 21}), 0), (2, text({80, 81}), 0), (3, text({20, 21, 80}), 0), (3, "another text here", 1),
+            (None, text({20, 21}), 0), (None, "no copy of anything", 0), (4, None, 0)]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, key int")).collect()
+    grams = lambda t: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)}
+    for _, t, _ in rows[:3]:
+        assert max(len(grams(t) & grams(r.text or "")) / len(grams(t) | grams(r.text or "")) for r in kept) >= 0.8
+    assert sum((r.text or "").startswith(WORDS[0]) for r in kept) < 3
+    assert {(r.doc_id, r.text) for r in kept} >= {(3, rows[3][1]), (None, rows[5][1]), (4, None)}
+
+
 def test_license_phrases_and_edited_notices(docs, spark):
     got = by_id(licenses.scan_licenses(docs))
     assert (got[11].n_base, got[11].first_word, got[11].last_word, got[11].base_labels) == (2, 2, 4, "cc-by,mit")
@@ -130,7 +143,10 @@ def test_short_passages_are_found_among_many_long_ones(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(300, 312)]
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize(("crowd", "at_once"), [(256, 200_000), (2, 300)])
+def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowd, at_once):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "SORT_BYTES", at_once)
     texts = [(i, (text or "").encode()) for i, text in TEXTS]
     seen = Counter(t[p:p + 200] for _, t in texts for p in range(len(t) - 199))
     got = by_id(repeats.drop_repeats(docs))
