@@ -42,9 +42,8 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_share: float =
             .select(counts.site, "line"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE,
-                    min_pages: int = MIN_PAGES) -> DataFrame:
-    """The documents with boilerplate lines taken out of ``text``, and ``n_dropped_lines``."""
+def _without_lines(docs: DataFrame, site: str, max_share: float, min_pages: int) -> DataFrame:
+    """The documents with ``_kept``: the text without boilerplate lines, and how many there were."""
     found = stored(boilerplate_lines(docs, site, max_share, min_pages), "boilerplate")
     marked = docs.withColumn("_site", F.col(site))
     if found.count() <= BROADCAST_LINES:
@@ -64,15 +63,24 @@ def drop_site_lines(docs: DataFrame, site: str = "source", max_share: float = MA
     kept = F.expr(r"""transform(array(filter(split(text, '\n'), l ->
         NOT array_contains(_lines, xxhash64(trim(BOTH ' \t\r' FROM l))))), k ->
         struct(array_join(k, '\n') AS text, size(split(text, '\n')) - size(k) AS dropped))[0]""")
-    marked = marked.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    return marked.select(
-        *[F.coalesce("_kept.text", "text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce("_kept.dropped", F.lit(0)).cast("long").alias("n_dropped_lines"))
+    return marked.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
+
+
+def drop_site_lines(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE,
+                    min_pages: int = MIN_PAGES) -> DataFrame:
+    """The documents with boilerplate lines taken out of ``text``, and ``n_dropped_lines``.
+
+    A column of the latter name is replaced.
+    """
+    return (_without_lines(docs, site, max_share, min_pages)
+            .withColumns({"text": F.coalesce("_kept.text", "text"),
+                          "n_dropped_lines": F.coalesce("_kept.dropped", F.lit(0)).cast("long")})
+            .select(*[c for c in docs.columns if c != "n_dropped_lines"], "n_dropped_lines"))
 
 
 def clean_texts(docs: DataFrame) -> DataFrame:
     """The documents in the same columns, without boilerplate lines; ``n_chars`` follows the text."""
-    cleaned = drop_site_lines(docs).drop("n_dropped_lines")
+    cleaned = _without_lines(docs, "source", MAX_SHARE, MIN_PAGES).withColumn("text", F.coalesce("_kept.text", "text"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", length)

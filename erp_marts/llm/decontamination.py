@@ -40,6 +40,9 @@ STEP = 8
 MIN_COSINE = 0.1
 MIN_WEIGHT = 0.25
 
+#: The weight of a word that every document has.
+LEAST_WEIGHT = 0.1
+
 #: Least share of a passage's words in common order, and what is enough with the answer.
 MIN_COMMON = 0.8
 MIN_COMMON_WITH_ANSWER = 0.6
@@ -144,7 +147,8 @@ def build_indexes(docs: DataFrame, passages: DataFrame) -> list[Index]:
     if not len(known):
         return []
     frequency, total = _document_frequencies(docs, known)
-    weights = np.log((total + 1) / (frequency + 1)).astype(np.float32)
+    # Words of all documents still count a little: in a small corpus there may be no others.
+    weights = np.log((total + 1) / (frequency + 1)).clip(LEAST_WEIGHT).astype(np.float32)
     groups = [rows[low:low + GROUP_PASSAGES] for low in range(0, len(rows), GROUP_PASSAGES)]
     indexes = [_group_index(docs.sparkSession, group, known, weights) for group in groups]
     return [index for index in indexes if index is not None]
@@ -261,8 +265,13 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark passage was found, in the same columns."""
-    return docs.join(leaked_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents in which no benchmark passage was found, in the same columns.
+
+    Documents are told apart by id and text, so missing and repeated ids do no harm.
+    """
+    keyed = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"))
+    found = leaked_passages(keyed.select(F.col("key").alias("doc_id"), "doc.text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("doc.*")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,8 @@ def _inlined(rule: str) -> Column:
 
 def cascade_order(docs: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules' names by rejections per second on a sample, highest first."""
-    sample = docs.select("text").limit(sample_rows).cache()
+    # Every partition gives its share, so the sample does not grow with their number.
+    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1).cache()
     total = max(sample.count(), 1)
     worth = {}
     for name, rule in rules.items():

@@ -133,6 +133,23 @@ def test_benchmark_passages_are_found_copied_and_reworded(spark):
     assert decontamination.leaked_passages(docs, benchmark.where("false")).isEmpty()
 
 
+def test_leaks_in_tiny_corpora_and_without_ids(spark):
+    item = "Quick silver rivers carry amber lanterns past nine quiet harbours. The keeper counts violet stones"
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, item, 0), (None, LONG, 1), (1, f"{item} x", 2), (1, LONG, 3)],
+                                 "doc_id long, text string, key int")
+    assert [r.key for r in decontamination.drop_leaked(docs, benchmark).orderBy("key").collect()] == [1, 3]
+    assert decontamination.leaked_passages(docs.where("key = 0"), benchmark).count() == 1
+    assert decontamination.leaked_passages(docs.where("key > 9"), benchmark).isEmpty()
+
+
+def test_line_dedup_with_a_column_of_its_own_name(spark):
+    rows = [(i, f"Menu\nown {i}", "a", -1) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_dropped_lines int")
+    assert {tuple(r) for r in boilerplate.clean_texts(docs).collect()} == {(i, f"own {i}", "a", -1) for i in range(8)}
+    assert {r.n_dropped_lines for r in boilerplate.drop_site_lines(docs).collect()} == {1}
+
+
 def test_short_passages_are_found_among_many_long_ones(spark):
     items = [(i, " ".join(f"long{i}x{k}" for k in range(40))) for i in range(300)]
     items += [(i, " ".join(f"short{i}x{k}" for k in range(8))) for i in range(300, 312)]
