@@ -81,6 +81,12 @@ def document_status_history(spark: SparkSession, base: str) -> DataFrame:
     return history.document_status_history(_t(spark, base))
 
 
+def rebate_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Settle the rebate agreements read off the order book."""
+    t = _t(spark, base)
+    return sales.rebate_settlement(t, sales.order_agreements(t))
+
+
 def order_fulfilment(spark: SparkSession, base: str) -> DataFrame:
     return supply.order_fulfilment(_t(spark, base))
 
@@ -132,6 +138,10 @@ def dim_product(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.dim_product(_t(spark, base))
 
 
+def product_departments(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.product_departments(_t(spark, base))
+
+
 def dim_merchant(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.dim_merchant(_t(spark, base))
 
@@ -195,6 +205,10 @@ def period_kpis(spark: SparkSession, base: str, year: int = 2024, target: str |
     return publish(finance.period_kpis(_t(spark, base), int(year)), target, "period_kpis")
 
 
+def fiscal_year_kpis(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    return finance.fiscal_year_kpis(_t(spark, base), int(year))
+
+
 def balance_sheet(spark: SparkSession, base: str) -> DataFrame:
     return finance.balance_sheet(_t(spark, base))
 

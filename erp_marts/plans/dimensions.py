@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +42,29 @@ def dim_salesperson(t: Tables) -> DataFrame:
                     clean_email("company_email").alias("email"), "department", "is_active"))
 
 
-def apply_category_overrides(products: DataFrame, item_overrides: DataFrame, group_defaults: DataFrame,
-                             fields: tuple[str, ...] = ("department", "report_group")) -> DataFrame:
-    """Reporting categories from hand-kept tables: the item's own override, else its group's default.
+def with_overrides(products: DataFrame, rules: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The products with ``fields`` from hand-kept rules at two levels, taken field by field.
 
-    ``item_overrides`` is keyed by ``item_code`` and ``group_defaults`` by
-    ``group_name`` (the two come from different systems, which share names,
-    not codes).  Each field falls back separately.  Both tables are reduced to
-    one row per key first, so products are never multiplied.
+    A rule of ``level`` ``item`` holds for the item whose code is its ``match_key``, one of level
+    ``group`` for all items of the group with that name, both compared exactly.  The item's own
+    value comes first; where it has none, its group's.  ``products`` has ``item_code`` and
+    ``group_name``.  Rules are reduced to one row per key first, so products are never repeated.
     """
-    items = item_overrides.groupBy("item_code").agg(*[F.max(f).alias(f"i_{f}") for f in fields])
-    groups = group_defaults.groupBy("group_name").agg(*[F.max(f).alias(f"g_{f}") for f in fields])
-    joined = products.join(items, "item_code", "left").join(groups, "group_name", "left")
-    base_cols = [c for c in products.columns if c not in fields]
-    return joined.select(*base_cols, *[F.coalesce(f"i_{f}", f"g_{f}").alias(f) for f in fields])
+    best = rules.groupBy("level", "match_key").agg(*[F.max(f).alias(f) for f in fields])
+    for level, key in (("item", "item_code"), ("group", "group_name")):
+        own = best.where(F.col("level") == level)
+        products = products.join(
+            own.select(F.col("match_key").alias(key), *[F.col(f).alias(f"{level}_{f}") for f in fields]), key, "left")
+    return products.withColumns({f: F.coalesce(f"item_{f}", f"group_{f}") for f in fields}).drop(
+        *[f"{level}_{f}" for level in ("item", "group") for f in fields])
+
+
+def product_departments(t: Tables) -> DataFrame:
+    """Department and reporting group of every product, from the hand-kept overrides."""
+    items = t.products.select("item_code", "group_code").join(
+        t.item_groups.select("group_code", "group_name"), "group_code", "left")
+    fields = ["department", "new_group"]
+    return with_overrides(items, t.category_overrides, fields).select("item_code", *fields)
 
 
 def dim_warehouse(t: Tables) -> DataFrame:

@@ -20,6 +20,7 @@ from erp_marts.functions.scalar import (
 )
 
 from erp_marts.operators.lookups import code_names, warehouse_names
+from erp_marts.operators.periods import join_windows, latest_started, period_starts
 from erp_marts.schemas import TOTAL
 from erp_marts.sources.tables import Tables, as_date
 
@@ -238,14 +239,10 @@ def vat_reconciliation(t: Tables, account: str = OUTPUT_VAT_ACCOUNT) -> DataFram
 # Period KPIs
 
 
-def period_kpis(t: Tables, year: int = 2024) -> DataFrame:
-    """Per month end of ``year``: sales, profit, invoice and credit counts in four windows.
+def _daily_documents(t: Tables) -> DataFrame:
+    """Sales, profit, and numbers of invoices and credit notes of each day ``d``.
 
-    Windows are closed and compared by day: year to date, the prior year to
-    the same day, month to date, and the prior month from its first day to the
-    same day one month back (clamped to month end).  The documents are reduced
-    to one row per day first; each day row is then matched to the twelve month
-    ends by a generator, so no join against the documents is needed.
+    Credit notes with a down-payment line count, but leave sales and profit as they are.
     """
     heads = t.current_headers(("invoice", "credit"))
     excluded = (t.distinct_lines(("credit",)).filter(F.col("base_type") == 203)
@@ -257,12 +254,23 @@ def period_kpis(t: Tables, year: int = 2024) -> DataFrame:
             .withColumn("profit", _z("gros_profit") * sign))
     inv = F.col("family") == "invoice"
     counted = F.col("_excluded").isNull()
-    daily = (docs.groupBy(day("doc_date").alias("d"))
-             .agg(F.sum(F.when(inv, F.col("value")).when(counted, -F.col("value")).otherwise(0)).alias("sales"),
-                  F.sum(F.when(inv, F.col("profit")).when(counted, -F.col("profit")).otherwise(0)).alias("profit"),
-                  F.count(F.when(inv, 1)).alias("invoices"),
-                  F.count(F.when(~inv, 1)).alias("credits")))
+    return (docs.groupBy(day("doc_date").alias("d"))
+            .agg(F.sum(F.when(inv, F.col("value")).when(counted, -F.col("value")).otherwise(0)).alias("sales"),
+                 F.sum(F.when(inv, F.col("profit")).when(counted, -F.col("profit")).otherwise(0)).alias("profit"),
+                 F.count(F.when(inv, 1)).alias("invoices"),
+                 F.count(F.when(~inv, 1)).alias("credits")))
+
+
+def period_kpis(t: Tables, year: int = 2024) -> DataFrame:
+    """Per month end of ``year``: sales, profit, invoice and credit counts in four windows.
 
+    Windows are closed and compared by day: year to date, the prior year to
+    the same day, month to date, and the prior month from its first day to the
+    same day one month back (clamped to month end).  The documents are reduced
+    to one row per day first; each day row is then matched to the twelve month
+    ends by a generator, so no join against the documents is needed.
+    """
+    daily = _daily_documents(t)
     ends = [month_end(dt.date(year, m, 1)) for m in range(1, 13)]
     spans = []
     for end in ends:
@@ -293,6 +301,38 @@ def period_kpis(t: Tables, year: int = 2024) -> DataFrame:
     return filled.select("period_end", *[zeros[c].alias(c) for c in measured.columns if c != "period_end"])
 
 
+def fiscal_year_kpis(t: Tables, year: int = 2024) -> DataFrame:
+    """Per month end of the calendar year ``year``: the fiscal year to date against the previous one.
+
+    The fiscal year is the one that started latest on or before the month end.  The previous
+    one counts from its own start to the same day a year earlier.  Days without documents,
+    and month ends without a fiscal year, give 0.
+    """
+    starts = period_starts(t.fiscal_periods, "fiscal_year", "start_date")
+    ends = t.spark.range(1, 13).select(F.last_day(F.make_date(F.lit(year), "id", F.lit(1))).alias("period_end"))
+    spans = (ends.withColumn("starts", starts)
+             .withColumn("now", latest_started(F.col("period_end"), F.col("starts")))
+             .withColumn("last", latest_started(F.col("now.start"), F.col("starts"), before=True))
+             .select("period_end", F.col("now.name").alias("fiscal_year"), F.col("now.start").alias("ytd_lo"),
+                     F.col("period_end").alias("ytd_hi"), F.col("last.start").alias("pytd_lo"),
+                     F.add_months("period_end", -12).alias("pytd_hi")))
+    # Days meet their windows as rows of one small table each.
+    windows = spans.select("period_end", F.explode(F.array(*[
+        F.struct(F.lit(w).alias("window"), F.col(f"{w}_lo").alias("lo"), F.col(f"{w}_hi").alias("hi"))
+        for w in ("ytd", "pytd")])).alias("w")).select("period_end", "w.*")
+    days = join_windows(_daily_documents(t), windows, [], "d", "lo", "hi")
+    measures = []
+    for w in ("ytd", "pytd"):
+        inside = F.col("window") == w
+        measures += [sum_total(F.when(inside, F.col(c))).alias(f"{w}_{c}") for c in ("sales", "profit")]
+        measures += [F.sum(F.when(inside, F.col(c))).alias(f"{w}_{c}") for c in ("invoices", "credits")]
+    found = days.groupBy("period_end").agg(*measures)
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint" if c.endswith(("invoices", "credits")) else TOTAL).alias(c)
+              for c in found.columns[1:]]
+    return spans.select("period_end", "fiscal_year").join(found, "period_end", "left").select(
+        "period_end", "fiscal_year", *filled)
+
+
 # ---------------------------------------------------------------------------
 # Statements derived from the ledger
 

@@ -25,6 +25,7 @@ from erp_marts.operators.documents import (
 from erp_marts.operators.lookups import (
     brand_names, code_names, partner_regions, product_lookup, salesperson_names, warehouse_names,
 )
+from erp_marts.operators.periods import join_windows
 from erp_marts.schemas import MONEY, TOTAL
 from erp_marts.sources.tables import Tables, as_date
 
@@ -499,3 +500,38 @@ def sales_allocation(t: Tables, adjustments: DataFrame) -> DataFrame:
             .agg(*[sum_total(f"s.{c}").alias(c) for c in ("booked", "moved_in", "moved_out", "allocated")])
             .select("slp_code", "month", ((F.month("month") - 1) % 3 + 1).alias("month_of_quarter"),
                     "booked", "moved_in", "moved_out", "allocated"))
+
+
+def rebate_settlement(t: Tables, agreements: DataFrame) -> DataFrame:
+    """What customers have earned under their rebate agreements.
+
+    ``agreements`` has ``agreement_id``, ``card_code``, ``rebate_pct``, ``min_sales`` and the
+    days ``starts`` and ``ends``.  A customer's invoiced less credited sales count under every
+    agreement that runs on their day, also where agreements overlap.  The rebate is due once
+    sales reach the minimum.  Agreements without any sales line are left out.
+    """
+    rate = F.when(F.coalesce("rate", F.lit(0)) == 0, F.lit(1)).otherwise(F.col("rate"))
+    value = F.coalesce("line_total", F.lit(0)) * rate
+    daily = (invoiced_lines(t, ["card_code", "doc_date"])
+             .groupBy(F.col("h_card_code").alias("card_code"), F.to_date("h_doc_date").alias("day"))
+             .agg(F.sum(F.when(F.col("family") == "credit", -value).otherwise(value)).alias("net")))
+    settled = (join_windows(daily, agreements, ["card_code"], "day", "starts", "ends")
+               .groupBy("agreement_id", "card_code", "rebate_pct", "min_sales").agg(F.sum("net").alias("net")))
+    reached = F.coalesce(F.col("net") >= F.col("min_sales"), F.lit(False))
+    net = F.col("net").cast("double")
+    due = F.when(reached & (F.col("net") > 0), net * F.col("rebate_pct").cast("double") / 100).otherwise(0.0)
+    return settled.select("agreement_id", "card_code", net.alias("net_sales"), reached.alias("reached"),
+                          due.alias("rebate"))
+
+
+def order_agreements(t: Tables, days: int = 365) -> DataFrame:
+    """Rebate agreements read off sales orders: a discounted order grants its discount for a year.
+
+    They stand in where no agreements are kept: the order's total in local currency is the
+    minimum, and the order's day is the first.
+    """
+    orders = t.current_headers(("order",)).where((F.col("canceled") == "N") & (F.col("disc_prcnt") > 0))
+    first = F.to_date("doc_date")
+    return orders.select(F.col("doc_entry").alias("agreement_id"), "card_code", F.col("disc_prcnt").alias("rebate_pct"),
+                         (F.col("doc_total") * F.col("doc_rate")).alias("min_sales"),
+                         first.alias("starts"), F.date_add(first, days - 1).alias("ends"))

@@ -101,6 +101,12 @@ CUSTOMER_CLASSES = _schema(
 SALES_TIME_ADJUSTMENTS = _schema(
     ("slp_code", STR), ("cust_code", STR), ("from_date", STR), ("new_slp_code", STR))
 
+CATEGORY_OVERRIDES = _schema(
+    ("level", STR), ("match_key", STR), ("department", STR), ("new_group", STR))
+
+FISCAL_PERIODS = _schema(
+    ("period", STR), ("fiscal_year", STR), ("start_date", TS), ("end_date", TS))
+
 #: Web/app activity log; used as the login log of the ERP clients.
 EVENTS = _schema(
     ("event_id", LONG), ("ts", TS), ("user_id", LONG), ("event_type", STR),
@@ -132,6 +138,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "sales_targets": SALES_TARGETS,
     "customer_classes": CUSTOMER_CLASSES,
     "sales_time_adjustments": SALES_TIME_ADJUSTMENTS,
+    "category_overrides": CATEGORY_OVERRIDES,
+    "fiscal_periods": FISCAL_PERIODS,
     "events": EVENTS,
     "orders": ORDERS,
     "lineitem": LINEITEM,

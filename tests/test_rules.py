@@ -349,14 +349,20 @@ def test_calendar_weeks_start_on_sunday(spark):
 
 
 def test_category_overrides_fall_back_field_by_field(spark):
-    from erp_marts.plans.dimensions import apply_category_overrides
-
-    products = spark.createDataFrame([("I1", "G"), ("I2", "G"), ("I3", "H")], "item_code string, group_name string")
-    items = spark.createDataFrame([("I1", "Dept X", None)], "item_code string, department string, report_group string")
-    groups = spark.createDataFrame([("G", "Dept G", "RG")], "group_name string, department string, report_group string")
-    got = {r.item_code: (r.department, r.report_group)
-           for r in apply_category_overrides(products, items, groups).collect()}
-    assert got == {"I1": ("Dept X", "RG"), "I2": ("Dept G", "RG"), "I3": (None, None)}
+    from erp_marts.plans.dimensions import product_departments
+
+    # Made-up products and rules: a NULL in an item's rule falls through, a mistyped key applies to nothing.
+    t = tables(spark,
+               products=[{"item_code": c, "group_code": g} for c, g in (("I1", 1), ("I2", 1), ("I3", 2), ("I4", 9))],
+               item_groups=[{"group_code": 1, "group_name": "Pumps "}, {"group_code": 2, "group_name": "Hoses"}],
+               category_overrides=[
+                   {"level": "item", "match_key": "I1", "department": "Own"},
+                   {"level": "group", "match_key": "Pumps ", "department": "Group", "new_group": "Wet"},
+                   {"level": "group", "match_key": "hoses", "department": "Typo"},
+                   {"level": "item", "match_key": "Hoses", "department": "Wrong level"},
+                   {"level": "item", "match_key": "I1", "department": "Own"}])
+    got = {r.item_code: (r.department, r.new_group) for r in product_departments(t).collect()}
+    assert got == {"I1": ("Own", "Wet"), "I2": ("Group", "Wet"), "I3": (None, None), "I4": (None, None)}
 
 
 def test_sql_file_query_binds_parameters(spark, tmp_path):
