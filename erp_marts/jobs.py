@@ -351,7 +351,13 @@ def stage_master_tables(spark: SparkSession, base: str, run_ts="2025-01-01 12:00
     return staging.stage_master_tables(_t(spark, base), run_ts, root)
 
 
-def nightly_warehouse_load(spark: SparkSession, base: str, as_of="2025-01-01", run_ts=staging.DEFAULT_RUN_TS,
+def warehouse_release(spark: SparkSession, base: str, nights=("2024-11-01", "2024-12-01", "2025-01-01", "2026-06-01"),
+                      store: str | None = None, keep: int = 2) -> DataFrame:
+    """Release the tables of each night to readers; a scheduler passes one night and the ``store``."""
+    return nightly.warehouse_release(_t(spark, base), nights, store, int(keep))
+
+
+def nightly_warehouse_load(spark: SparkSession, base: str, as_of="2025-01-01", run_ts="2025-01-01 12:00:00",
                            root: str | None = None) -> DataFrame:
     return nightly.nightly_warehouse_load(_t(spark, base), as_of, run_ts, root)
 

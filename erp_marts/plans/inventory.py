@@ -90,9 +90,9 @@ def inventory_movements(t: Tables) -> DataFrame:
                     "in_qty", "out_qty", "price"))
 
 
-def inventory_on_hand(t: Tables) -> DataFrame:
-    """Total in, total out and net quantity per item."""
-    return (movement_rows(t).groupBy("item_code")
+def inventory_on_hand(t: Tables, movements: DataFrame | None = None) -> DataFrame:
+    """Total in, total out and net quantity per item, from a copy of the ``movements`` if there is one."""
+    return ((movement_rows(t) if movements is None else movements).groupBy("item_code")
             .agg(sum_total("in_qty").alias("total_in"), sum_total("out_qty").alias("total_out"))
             .withColumn("on_hand", (F.col("total_in") - F.col("total_out")).cast("decimal(38,6)")))
 

@@ -234,9 +234,12 @@ def sales_reassignment(t: Tables, as_of: str | dt.date = "2025-01-01",
     return moved.select(*fact.columns)
 
 
-def sales_by_region_month(t: Tables, as_of: str | dt.date = "2025-01-01") -> DataFrame:
-    """Net sales and line count by customer region, month and voucher type."""
-    return (sales_detail(t, as_of)
+def sales_by_region_month(t: Tables, as_of: str | dt.date = "2025-01-01", fact: DataFrame | None = None) -> DataFrame:
+    """Net sales and line count by customer region, month and voucher type.
+
+    ``fact`` is the sales fact of ``as_of``, if there is a copy already.
+    """
+    return ((sales_detail(t, as_of) if fact is None else fact)
             .groupBy("region_name", month_start("doc_date").alias("month"), "voucher_type")
             .agg(sum_total("line_total").alias("net_sales"), F.count(F.lit(1)).alias("lines")))
 

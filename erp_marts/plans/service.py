@@ -73,3 +73,36 @@ def warranty_history(tickets: DataFrame, activities: DataFrame) -> DataFrame:
         .alias("return_date"),
         "clg_code", "activity_date", "seq", "solution_id", "status_id", "technician_name",
         team.alias("bh_staff"), status.alias("bh_status"))
+
+
+def warranty_turnaround(history: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ticket, how long intake, repair and hand-back took, with the device's item, group and brand.
+
+    ``history`` is the result of :func:`warranty_history`; ``items`` names each ``item_code``.
+    Activities in a row of the same team are one stay there.  A stay lasts until another team's
+    next activity, the last one until its own last activity.  A reopened ticket goes through a
+    stage more than once: its days add up, and ``repairs`` counts the stays with technicians.
+    ``finished`` says whether the last activity completed the hand-back.
+    """
+    by_day = Window.partitionBy("call_id").orderBy("activity_date", "seq")
+    events = (history.where("bh_staff IS NOT NULL AND activity_date IS NOT NULL")
+              .select("call_id", "activity_date", "seq", "bh_staff", "bh_status",
+                      (~F.col("bh_staff").eqNullSafe(F.lag("bh_staff").over(by_day))).cast("int").alias("enters"))
+              .withColumn("stay", F.sum("enters").over(by_day)))
+    stays = events.groupBy("call_id", "stay", "bh_staff").agg(
+        F.min("activity_date").alias("since"), F.max("activity_date").alias("last"),
+        F.max_by("bh_status", F.struct("activity_date", "seq")).alias("status"))
+    in_order = Window.partitionBy("call_id").orderBy("stay")
+    until = F.coalesce(F.lead("since").over(in_order), F.col("last"))
+    days = F.datediff("until", "since")
+    stage = lambda team: F.sum(F.when(F.col("bh_staff") == team, days))
+    times = stays.withColumn("until", until).groupBy("call_id").agg(
+        stage(INTAKE).alias("intake_days"), stage(TECHNICIANS).alias("repair_days"), stage(HANDBACK).alias("handback_days"),
+        F.datediff(F.max("until"), F.min("since")).alias("total_days"),
+        F.count(F.when(F.col("bh_staff") == TECHNICIANS, 1)).alias("repairs"),
+        (F.max_by("status", "stay") == f"done {HANDBACK}").alias("finished"))
+    tickets = history.select("call_id", "voucher_no", "ticket_date", "item_code").distinct()
+    return (tickets.join(times, "call_id", "left").join(items, "item_code", "left")
+            .select("call_id", "voucher_no", "ticket_date", "item_code", "item_name", "group_name", "brand_name",
+                    "intake_days", "repair_days", "handback_days", "total_days",
+                    F.coalesce("repairs", F.lit(0)).alias("repairs"), F.coalesce("finished", F.lit(False)).alias("finished")))

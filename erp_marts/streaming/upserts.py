@@ -6,11 +6,11 @@ All three jobs share one shape:
 * a streaming aggregation keyed by the table key holds, in Spark's state
   store, the current answer per key (first/last punch, latest version, daily
   sums), so late rows of any age still update their own key;
-* each micro-batch's changed keys are written by ``foreachBatch`` into the
-  table folder under ``batch_id=<n>``, overwriting that folder, so a replayed
-  batch after a restart writes the same files again;
-* the current table is, per key, the row of the highest batch.
+* each micro-batch's changed keys are merged by ``foreachBatch`` into the table, which
+  is partitioned by the key: only partitions that the batch touches are rewritten;
+* the table holds one row per key after every batch, so it can simply be read.
 
+A batch that is replayed after a restart merges the same rows again, which changes nothing.
 Progress and state live in the checkpoint folder under the cluster's shared
 state folder, so a stopped job resumes where it left off.
 """
@@ -27,7 +27,9 @@ from erp_marts.operators.documents import HEADER_KEY, VERSION_ORDER, latest_vers
 from erp_marts.operators.lookups import partner_regions
 from erp_marts.plans.workforce import ATTENDANCE_COLUMNS
 from erp_marts.schemas import SCHEMAS
+from erp_marts.plans.staging import ENTRY_BLOCK
 from erp_marts.session import new_work_dir
+from erp_marts.sources.sinks import read_if_exists, stage_copy
 from erp_marts.sources.tables import Tables, table_path
 
 
@@ -46,18 +48,32 @@ def stream_source(spark: SparkSession, path: str, name: str, files_per_trigger:
     return reader.parquet(path)
 
 
-def _batch_writer(table: str, enrich=None):
+def _merge_into(table: str, keys: list[str], partitions: dict[str, F.Column], enrich=None):
+    """Writer of micro-batches that replaces rows of equal ``keys`` in the Parquet table.
+
+    ``partitions`` are columns worked out from the keys, so that a key stays in its partition.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = enrich(batch) if enrich is not None else batch
-        out.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
+        rows = enrich(batch) if enrich is not None else batch
+        fresh = stage_copy(rows.withColumns(partitions), "stream_batch")
+        if fresh.isEmpty():
+            return
+        stored = read_if_exists(batch.sparkSession, table, fresh.schema)
+        if stored is not None:
+            # As structs, missing values are equal to each other.
+            same = lambda names: F.struct(*names).alias("_same")
+            touched, renewed = (fresh.select(same(names)).distinct() for names in (partitions, keys))
+            others = (stored.withColumn("_same", same(partitions)).join(touched, "_same", "left_semi")
+                      .withColumn("_same", same(keys)).join(renewed, "_same", "left_anti").drop("_same"))
+            fresh = stage_copy(others.unionByName(fresh), "stream_merge")
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(table))
     return write
 
 
-def current_rows(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Per key, the row written by the highest micro-batch."""
-    raw = spark.read.parquet(table)
-    latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in columns if c not in keys])).alias("r")
-    return raw.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in columns if c not in keys]).select(*columns)
+def current_rows(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    """The rows of a stream's table."""
+    return spark.read.parquet(table).select(*columns)
 
 
 def run_to_end(query) -> None:
@@ -83,7 +99,8 @@ def daily_attendance_stream(spark: SparkSession, punches: DataFrame, employees:
                 .select(*ATTENDANCE_COLUMNS))
 
     writer = (days.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(table, enrich)))
+              .foreachBatch(_merge_into(table, ["badge_id", "punch_date"],
+                                        {"punch_month": F.trunc("punch_date", "month")}, enrich)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -96,7 +113,7 @@ def stream_daily_attendance(spark: SparkSession, base: str, root: str | None = N
     t = Tables(spark, base)
     src = stream_source(spark, table_path(base, "punches"), "punches", files_per_trigger)
     run_to_end(daily_attendance_stream(spark, src, t.employees, table, ckpt))
-    return current_rows(spark, table, ["badge_id", "punch_date"], ATTENDANCE_COLUMNS)
+    return current_rows(spark, table, ATTENDANCE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -126,7 +143,7 @@ def sales_board_stream(spark: SparkSession, lines: DataFrame, t: Tables, table:
              .groupBy(day("doc_date").alias("day"), "region_name")
              .agg(sum_total(value).alias("net"), F.count(F.lit(1)).alias("lines")))
     writer = (board.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(table)))
+              .foreachBatch(_merge_into(table, ["day", "region_name"], {"month": F.trunc("day", "month")})))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -139,7 +156,7 @@ def stream_sales_by_day_region(spark: SparkSession, base: str, root: str | None
     t = Tables(spark, base)
     src = stream_source(spark, table_path(base, "doc_lines"), "doc_lines", files_per_trigger)
     run_to_end(sales_board_stream(spark, src, t, table, ckpt))
-    return current_rows(spark, table, ["day", "region_name"], SALES_BOARD_COLUMNS)
+    return current_rows(spark, table, SALES_BOARD_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -153,7 +170,9 @@ def header_upsert_stream(spark: SparkSession, headers: DataFrame, table: str, ch
     """Start the streaming header upsert; returns the running query."""
     latest = latest_version(headers, HEADER_KEY, VERSION_ORDER)
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(table, lambda b: b.select(*HEADER_UPSERT_COLUMNS))))
+              .foreachBatch(_merge_into(table, list(HEADER_KEY), {
+                  "document_family": F.col("family"), "entry_block": F.floor(F.col("doc_entry") / ENTRY_BLOCK)},
+                  lambda b: b.select(*HEADER_UPSERT_COLUMNS))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -165,4 +184,4 @@ def stream_header_upsert(spark: SparkSession, base: str, root: str | None = None
     table, ckpt = posixpath.join(root, "table"), posixpath.join(root, "_checkpoint")
     src = stream_source(spark, table_path(base, "doc_headers"), "doc_headers", files_per_trigger)
     run_to_end(header_upsert_stream(spark, src, table, ckpt))
-    return current_rows(spark, table, list(HEADER_KEY), HEADER_UPSERT_COLUMNS)
+    return current_rows(spark, table, HEADER_UPSERT_COLUMNS)

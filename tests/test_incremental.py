@@ -56,7 +56,7 @@ def test_stream_attendance_survives_restart(spark, sf0001):
         feed(spark, parts, watched, upto)
         src = upserts.stream_source(spark, watched + "/*", "punches", files_per_trigger=1)
         upserts.run_to_end(upserts.daily_attendance_stream(spark, src, t.employees, table, ckpt))
-    got = upserts.current_rows(spark, table, ["badge_id", "punch_date"], workforce.ATTENDANCE_COLUMNS)
+    got = spark.read.parquet(table).select(*workforce.ATTENDANCE_COLUMNS)
     assert rows(got) == rows(workforce.daily_attendance(t))
 
 
@@ -70,7 +70,7 @@ def test_stream_header_upsert_matches_current_versions(spark, sf0001):
         feed(spark, parts, watched, upto)
         src = upserts.stream_source(spark, watched + "/*", "doc_headers", files_per_trigger=1)
         upserts.run_to_end(upserts.header_upsert_stream(spark, src, table, ckpt))
-    got = upserts.current_rows(spark, table, ["family", "doc_entry"], upserts.HEADER_UPSERT_COLUMNS)
+    got = spark.read.parquet(table).select(*upserts.HEADER_UPSERT_COLUMNS)
     want = current_headers(t.doc_headers).select(*upserts.HEADER_UPSERT_COLUMNS)
     assert rows(got) == rows(want)
 
@@ -90,7 +90,7 @@ def test_stream_sales_board_counts_repeated_lines_once(spark, sf0001):
         feed(spark, parts, watched, upto)
         src = upserts.stream_source(spark, watched + "/*", "doc_lines", files_per_trigger=1)
         upserts.run_to_end(upserts.sales_board_stream(spark, src, t, table, ckpt))
-    got = upserts.current_rows(spark, table, ["day", "region_name"], upserts.SALES_BOARD_COLUMNS)
+    got = spark.read.parquet(table).select(*upserts.SALES_BOARD_COLUMNS)
     batch = upserts.stream_sales_by_day_region(spark, sf0001, tempfile.mkdtemp(prefix="stream-board-1-"))
     assert rows(got) == rows(batch)
 
