@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erp_marts.plans import (
-    analytics, dimensions, finance, history, inventory, nightly, quality, reports, sales, staging, supply, targets,
-    workforce,
+    analytics, closing, corrections, dimensions, finance, history, inventory, nightly, quality, reports, sales, staging, supply, targets,
+    valuation, workforce,
 )
+from erp_marts.session import new_work_dir
 from erp_marts.streaming import upserts
 from erp_marts.plans.staging import publish
 from erp_marts.sources.tables import Tables
@@ -77,6 +78,11 @@ def sales_allocation(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_allocation(t, staging.typed_sales_adjustments(t))
 
 
+def sales_corrections(spark: SparkSession, base: str, table: str | None = None, upto: str | None = None) -> DataFrame:
+    """Post what new extracts change in reported sales (monthly job)."""
+    return corrections.sales_corrections(_t(spark, base), table or new_work_dir(spark, "sales_corrections"), upto)
+
+
 def document_status_history(spark: SparkSession, base: str) -> DataFrame:
     return history.document_status_history(_t(spark, base))
 
@@ -221,6 +227,11 @@ def cash_flow(spark: SparkSession, base: str) -> DataFrame:
     return finance.cash_flow(_t(spark, base))
 
 
+def month_end_close(spark: SparkSession, base: str, month: str = "2024-12", table: str | None = None) -> DataFrame:
+    """Run and store the closing checks of a month (monthly job)."""
+    return closing.month_end_close(_t(spark, base), month, table or new_work_dir(spark, "month_end_close"))
+
+
 def warehouse_journal(spark: SparkSession, base: str) -> DataFrame:
     return finance.warehouse_journal(_t(spark, base))
 
@@ -260,6 +271,10 @@ def replenishment_proposal(spark: SparkSession, base: str, as_of="2024-12-31", w
     return supply.replenishment_proposal(_t(spark, base), as_of, int(window_days), int(cover_days))
 
 
+def fifo_cost_of_sales(spark: SparkSession, base: str) -> DataFrame:
+    return valuation.fifo_cost_of_sales(_t(spark, base))
+
+
 def stock_age(spark: SparkSession, base: str, run_ts="2025-01-01 12:00:00") -> DataFrame:
     return inventory.stock_age(_t(spark, base), run_ts)
 

@@ -80,7 +80,7 @@ def movement_rows(t: Tables) -> DataFrame:
             .select("family", "doc_entry", "line_num", day("doc_date").alias("move_date"), "item_code",
                     "whs_code", F.when(is_in, F.col("quantity")).otherwise(zero).alias("in_qty"),
                     F.when(is_out, F.col("quantity")).otherwise(zero).alias("out_qty"),
-                    "price", F.when(is_in, "in").otherwise("out").alias("direction"), "serials"))
+                    "price", "stock_price", "rate", F.when(is_in, "in").otherwise("out").alias("direction"), "serials"))
 
 
 def inventory_movements(t: Tables) -> DataFrame:

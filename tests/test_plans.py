@@ -26,7 +26,8 @@ PURE_JOBS = [
     "attendance_exceptions", "earliest_attendance_rows", "login_activity", "reconcile_doc_headers",
     "reconcile_attendance", "timesheet_outbox", "sales_report_outbox", "quarter_alert_outbox",
     "sales_forecast_next_quarter", "payment_delay_prediction", "items_bought_together", "sales_allocation",
-    "fiscal_year_kpis", "product_departments", "rebate_settlement", "order_fulfilment", "goods_received_not_invoiced", "replenishment_proposal", "document_status_history",
+    "fiscal_year_kpis", "product_departments", "rebate_settlement", "fifo_cost_of_sales",
+    "order_fulfilment", "goods_received_not_invoiced", "replenishment_proposal", "document_status_history",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")
