@@ -17,7 +17,9 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erp_marts.llm.workers import kept_for, slices
 
+if TYPE_CHECKING:
+    import duckdb
+
 #: The split pattern of the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -34,7 +39,7 @@ CACHED_WORDS = 400_000
 
 #: Bytes of text worked on at once, and words encoded by one recursive query.
 CHUNK_BYTES = 4_000_000
-QUERY_WORDS = 50_000
+QUERY_WORDS = 15_000
 
 #: Bytes from which a word counts as long.
 LONG_WORD = 100
@@ -137,22 +142,33 @@ class Codec:
     """Encoder and decoder of one worker, backed by its own DuckDB connection."""
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table) -> None:
-        import duckdb
         import regex
 
-        self.ranks = ranks
+        self.ranks, self.merges = ranks, merges
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.words: dict[str, bytes] = {}  # ids of known words, four bytes each
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB"})
-        self.db.register("given_merges", merges)
-        self.db.register("given_tokens", pa.table({  # -1 fills up the last row of a text
-            "token": pa.array([-1, *ranks.values()], pa.int32()),
-            "hex": pa.array(["", *(token.hex() for token in ranks)])}))
-        self.db.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
-        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given_tokens")
         self.decimals = [str(i).encode() for i in range(max(ranks.values()) + 1)]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
 
+    @cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        """The database with the merge table and the vocabulary."""
+        import duckdb
+
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB"})
+        db.register("given_merges", self.merges)
+        db.register("given_tokens", pa.table({  # -1 fills up the last row of a text
+            "token": pa.array([-1, *self.ranks.values()], pa.int32()),
+            "hex": pa.array(["", *(token.hex() for token in self.ranks)])}))
+        db.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
+        db.execute("CREATE TABLE vocabulary AS SELECT * FROM given_tokens")
+        return db
+
+    def rest(self) -> None:
+        """Gives the database's memory back until it is needed again; known words stay."""
+        if "db" in self.__dict__:
+            self.__dict__.pop("db").close()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         cut = [self.split(text) for text in texts]
@@ -220,6 +236,16 @@ def _shared(spark: SparkSession, ranks_path: str | None) -> Callable[[], Codec]:
     return lambda: kept_for(sent, lambda value: Codec(*value))
 
 
+def _parts(batches: Iterator[pa.RecordBatch], column: str, codec: Callable[[], Codec]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts to work on; after the last one the codec rests, as its worker may idle."""
+    used = False
+    for part in slices(batches, column, CHUNK_BYTES):
+        used = True
+        yield part
+    if used:
+        codec().rest()
+
+
 def _texts(batch: pa.RecordBatch) -> list[str]:
     return [x or "" for x in batch.column("text").to_pylist()]
 
@@ -229,7 +255,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     codec = _shared(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", CHUNK_BYTES):
+        for part in _parts(batches, "text", codec):
             ids = codec().encode(_texts(part))
             yield pa.record_batch({"doc_id": part.column("doc_id"),
                                    "ids": pa.array(ids, pa.list_(pa.int32()))})
@@ -243,7 +269,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     codec = _shared(encoded.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "ids", CHUNK_BYTES):
+        for part in _parts(batches, "ids", codec):
             ids = [np.array(x or [], dtype=np.int32) for x in part.column("ids").to_pylist()]
             yield pa.record_batch({"doc_id": part.column("doc_id"),
                                    "content": pa.array(codec().decode(ids), pa.binary())})
@@ -261,7 +287,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None, keep_ids: bool =
     codec = _shared(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", CHUNK_BYTES):
+        for part in _parts(batches, "text", codec):
             ids = codec().encode(_texts(part))
             back = codec().decode(ids)
             kept = {"ids": pa.array(ids, pa.list_(pa.int32()))} if keep_ids else {}

@@ -43,9 +43,9 @@ GRAM = 96
 TEXT_BYTES = 2_000_000
 
 #: Bytes of phrases whose suffixes are sorted at once, and the number of phrases from which a
-#: trigger counts as crowded.
+#: trigger counts as crowded: sorting so many takes a task about 60 MB.
 SORT_BYTES = 200_000
-CROWD = 256
+CROWD = 4096
 
 #: What tells texts apart: hashes of 96 bits together.
 TEXT = ["text_key", "text_more"]
