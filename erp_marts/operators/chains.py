@@ -1,12 +1,13 @@
 """Following parent links (copied-from chains) to their roots.
 
-Chains are walked one hop per iteration: each iteration joins only the rows
-still moving with the link table, so the work per round shrinks as chains
-end.  The path walked so far travels with each row as an array, which detects
-cycles exactly; chains are short in practice, so the arrays stay small.  Each
-round is materialised with ``DataFrame.checkpoint`` (reliable storage in the
-cluster's checkpoint folder), so the plan does not grow with the depth and a
-lost executor never forces a replay of earlier rounds.
+Every key points to a place further up its chain, at first its parent.  Each round lets it
+point to where that place points, so the distance doubles: a chain of a thousand links takes
+about ten rounds.  Each round is materialised with ``DataFrame.checkpoint`` (reliable storage
+in the cluster's checkpoint folder), so the plan does not grow and a lost executor never
+forces a replay of earlier rounds.
+
+Links may run in circles.  Each key also knows the least key on the way to its place.  If the
+next stretch of the way has the same least key, the way has met itself.
 """
 
 from __future__ import annotations
@@ -19,6 +20,59 @@ from pyspark.sql import functions as F
 from erp_marts.session import shared_root
 
 
+def _doubled(links: DataFrame) -> DataFrame:
+    """``node``, the end ``to`` of its chain and the ``steps`` there, from links ``node``, ``to``.
+
+    Where ``loops`` is set the chain has no end: ``to`` lies on a circle, and ``low`` is the
+    least key on the way, which from ``to`` on is the whole circle.
+    """
+    state = links.select("node", "to", F.lit(1).cast("long").alias("steps"), F.col("to").alias("low"),
+                         F.lit(False).alias("loops"))
+    while True:
+        onward = state.select(F.col("node").alias("to"), F.col("to").alias("far"), F.col("steps").alias("more"),
+                              F.col("low").alias("next_low"), F.col("loops").alias("next_loops"))
+        met = F.col("loops") | F.coalesce("next_loops", F.lit(False)) | F.coalesce(F.col("low") == F.col("next_low"), F.lit(False))
+        state = state.join(onward, "to", "left").select(
+            "node", F.coalesce("far", "to").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.least("low", "next_low").alias("low"), met.alias("loops"), F.col("far").isNotNull().alias("moved")
+        ).checkpoint(eager=True)
+        if state.where("moved AND NOT loops").isEmpty():
+            return state
+
+
+def _circles(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The keys ``at`` of each circle by their distance ``pos`` from its ``leader``, and its ``size``."""
+    found = leaders.select("leader", F.col("leader").alias("at"), F.lit(0).cast("long").alias("pos"))
+    known, distance = leaders.count(), 1
+    while True:
+        further = found.join(links.withColumnRenamed("node", "at"), "at").select(
+            "leader", F.col("to").alias("at"), (F.col("pos") + distance).alias("pos"))
+        found = (found.unionByName(further).groupBy("leader", "at").agg(F.min("pos").alias("pos"))
+                 .checkpoint(eager=True))
+        if (count := found.count()) == known:
+            sizes = found.groupBy("leader").agg(F.count("*").alias("size"))
+            return found.join(sizes, "leader")
+        known, distance = count, distance * 2
+        onward = links.toDF("to", "far")
+        links = links.join(onward, "to").select("node", F.col("far").alias("to")).checkpoint(eager=True)
+
+
+def _around_circles(links: DataFrame, looping: DataFrame) -> DataFrame:
+    """``node``, ``root`` and ``depth`` of keys whose chain runs into a circle.
+
+    Such a chain ends before the first key that it would meet again.
+    """
+    own = links.join(looping.select("node"), "node", "left_semi").checkpoint(eager=True)
+    leaders = (looping.select(F.col("to").alias("node")).distinct().join(looping.select("node", "low"), "node")
+               .select(F.col("low").alias("leader")).distinct())
+    circle = _circles(own, leaders).checkpoint(eager=True)
+    last = circle.select("leader", F.col("at").alias("root"), F.pmod(F.col("pos") + 1, "size").alias("pos"))
+    ends = circle.join(last, ["leader", "pos"]).select(F.col("at").alias("to"), "root", (F.col("size") - 1).alias("around"))
+    tails = _doubled(own.join(ends.select(F.col("to").alias("node")), "node", "left_anti"))
+    return (tails.select("node", "to", "steps").unionByName(ends.select(F.col("to").alias("node"), "to", F.lit(0).alias("steps")))
+            .join(ends, "to").select("node", "root", (F.col("steps") + F.col("around")).alias("depth")))
+
+
 def follow_to_root(keys: DataFrame, links: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Root, depth and cycle flag of every key.
 
@@ -28,40 +82,21 @@ def follow_to_root(keys: DataFrame, links: DataFrame, key_cols: Sequence[str]) -
     before it and ``cycle`` is true.  Output: the key columns,
     ``root_<key>`` columns, ``depth`` (links followed) and ``cycle``.
     """
-    spark = keys.sparkSession
-    shared_root(spark)
+    shared_root(keys.sparkSession)
     k = list(key_cols)
-    p = [f"p_{c}" for c in k]
+    nodes = keys.select(F.struct(*k).alias("node"))
     # One parent per key, and only parents that exist as keys.
-    parent = (links.groupBy(*k).agg(F.min(F.struct(*[F.col(c) for c in p])).alias("_p"))
-              .select(*k, *[F.col(f"_p.{c}").alias(c) for c in p])
-              .join(keys.select(*[F.col(c).alias(pc) for c, pc in zip(k, p)]), p, "left_semi"))
-    # Every round joins this table, so it is worked out once.
-    edge = parent.select(*[F.col(c).alias(f"cur_{c}") for c in k], *p).checkpoint(eager=True)
-
-    state = keys.select(*k, *[F.col(c).alias(f"cur_{c}") for c in k],
-                        F.lit(0).alias("depth"),
-                        F.array(F.struct(*[F.col(c) for c in k])).alias("path"))
-    done_parts: list[DataFrame] = []
-    while True:
-        stepped = state.join(edge, [f"cur_{c}" for c in k], "left")
-        nxt = F.struct(*[F.col(pc).alias(c) for c, pc in zip(k, p)])
-        has_parent = F.col(p[0]).isNotNull()
-        on_path = F.array_contains(F.col("path"), nxt)
-        stepped = stepped.withColumn("_has", has_parent).withColumn("_loop", has_parent & on_path)
-        stepped = stepped.checkpoint(eager=True)
-        finished = (stepped.filter(~F.col("_has") | F.col("_loop"))
-                    .select(*k, *[F.col(f"cur_{c}").alias(f"root_{c}") for c in k], "depth",
-                            F.col("_loop").alias("cycle")))
-        done_parts.append(finished)
-        moving = stepped.filter(F.col("_has") & ~F.col("_loop")).select(
-            *k, *[F.col(pc).alias(f"cur_{c}") for c, pc in zip(k, p)],
-            (F.col("depth") + 1).alias("depth"),
-            F.concat(F.col("path"), F.array(nxt)).alias("path"))
-        if moving.isEmpty():
-            break
-        state = moving
-    out = done_parts[0]
-    for part in done_parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*k, *[f"root_{c}" for c in k], F.col("depth").cast("int"), "cycle")
+    parents = links.groupBy(F.struct(*k).alias("node")).agg(
+        F.min(F.struct(*[F.col(f"p_{c}").alias(c) for c in k])).alias("to"))
+    edges = (parents.join(nodes, "node", "left_semi").join(nodes.withColumnRenamed("node", "to"), "to", "left_semi")
+             .select("node", "to").checkpoint(eager=True))
+    ways = _doubled(edges)
+    found = ways.where("NOT loops").select("node", F.col("to").alias("root"), F.col("steps").alias("depth"),
+                                           F.lit(False).alias("cycle"))
+    looping = ways.where("loops")
+    if not looping.isEmpty():
+        found = found.unionByName(_around_circles(edges, looping).withColumn("cycle", F.lit(True)))
+    root = F.coalesce("root", "node")
+    return nodes.join(found, "node", "left").select(
+        *[F.col(f"node.{c}").alias(c) for c in k], *[root[c].alias(f"root_{c}") for c in k],
+        F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), F.coalesce("cycle", F.lit(False)).alias("cycle"))
