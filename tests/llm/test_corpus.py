@@ -111,6 +111,31 @@ def test_license_phrases_and_edited_notices(docs, spark):
     assert (row.n_base, row.base_labels, row.labels) == (0, "", "mit") and 0.6 <= row.score <= 1
 
 
+@pytest.mark.parametrize(("notice", "labels"), [
+    ("Released under CC BY 4.0.", "cc-by"),
+    ("Released under CC BY-SA 4.0.", "cc-by,cc-by-sa"),
+    ("Creative Commons Attribution-NonCommercial 4.0 International", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation", "lgpl"),
+    ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+     "the Free Software Foundation", "agpl"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation", "gpl"),
+    ("Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+     "the License.", "apache"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met:", "bsd"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     "documentation files (the Software)", "mit"),
+    ("The general public may use this software under the terms of its license.", ""),
+])
+def test_related_licenses_are_told_apart(spark, notice, labels):
+    docs = spark.createDataFrame([(1, f"Some words before. {notice} And after.")], "doc_id long, text string")
+    assert licenses.scan_licenses(docs).first().labels == labels
+
+
 def test_quality_measures_equal_brute_force(docs):
     got = by_id(quality.judged(docs))
     for i, text in TEXTS:
