@@ -2,9 +2,8 @@
 
 Every key points to a place further up its chain, at first its parent.  Each round lets it
 point to where that place points, so the distance doubles: a chain of a thousand links takes
-about ten rounds.  Each round is materialised with ``DataFrame.checkpoint`` (reliable storage
-in the cluster's checkpoint folder), so the plan does not grow and a lost executor never
-forces a replay of earlier rounds.
+about ten rounds.  Each round is written to the shared state folder, so the plan does not
+grow and a lost executor never forces a replay of earlier rounds.
 
 Links may run in circles.  Each key also knows the least key on the way to its place.  If the
 next stretch of the way has the same least key, the way has met itself.
@@ -17,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erp_marts.session import shared_root
+from erp_marts.sources.sinks import stage_copy
 
 
 def _doubled(links: DataFrame) -> DataFrame:
@@ -27,16 +26,16 @@ def _doubled(links: DataFrame) -> DataFrame:
     least key on the way, which from ``to`` on is the whole circle.
     """
     state = links.select("node", "to", F.lit(1).cast("long").alias("steps"), F.col("to").alias("low"),
-                         F.lit(False).alias("loops"))
+                         F.lit(False).alias("loops"), F.lit(False).alias("ended"))
     while True:
         onward = state.select(F.col("node").alias("to"), F.col("to").alias("far"), F.col("steps").alias("more"),
-                              F.col("low").alias("next_low"), F.col("loops").alias("next_loops"))
+                              F.col("low").alias("next_low"), F.col("loops").alias("next_loops"),
+                              F.col("ended").alias("next_ended"))
         met = F.col("loops") | F.coalesce("next_loops", F.lit(False)) | F.coalesce(F.col("low") == F.col("next_low"), F.lit(False))
-        state = state.join(onward, "to", "left").select(
+        state = stage_copy(state.join(onward, "to", "left").select(
             "node", F.coalesce("far", "to").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.least("low", "next_low").alias("low"), met.alias("loops"), F.col("far").isNotNull().alias("moved")
-        ).checkpoint(eager=True)
-        if state.where("moved AND NOT loops").isEmpty():
+            F.least("low", "next_low").alias("low"), met.alias("loops"), F.coalesce("next_ended", F.lit(True)).alias("ended")), "chain_ways")
+        if state.where("NOT ended AND NOT loops").isEmpty():
             return state
 
 
@@ -47,14 +46,13 @@ def _circles(links: DataFrame, leaders: DataFrame) -> DataFrame:
     while True:
         further = found.join(links.withColumnRenamed("node", "at"), "at").select(
             "leader", F.col("to").alias("at"), (F.col("pos") + distance).alias("pos"))
-        found = (found.unionByName(further).groupBy("leader", "at").agg(F.min("pos").alias("pos"))
-                 .checkpoint(eager=True))
+        found = stage_copy(found.unionByName(further).groupBy("leader", "at").agg(F.min("pos").alias("pos")), "circles")
         if (count := found.count()) == known:
             sizes = found.groupBy("leader").agg(F.count("*").alias("size"))
             return found.join(sizes, "leader")
         known, distance = count, distance * 2
         onward = links.toDF("to", "far")
-        links = links.join(onward, "to").select("node", F.col("far").alias("to")).checkpoint(eager=True)
+        links = stage_copy(links.join(onward, "to").select("node", F.col("far").alias("to")), "circle_links")
 
 
 def _around_circles(links: DataFrame, looping: DataFrame) -> DataFrame:
@@ -62,10 +60,10 @@ def _around_circles(links: DataFrame, looping: DataFrame) -> DataFrame:
 
     Such a chain ends before the first key that it would meet again.
     """
-    own = links.join(looping.select("node"), "node", "left_semi").checkpoint(eager=True)
+    own = stage_copy(links.join(looping.select("node"), "node", "left_semi"), "circle_links")
     leaders = (looping.select(F.col("to").alias("node")).distinct().join(looping.select("node", "low"), "node")
                .select(F.col("low").alias("leader")).distinct())
-    circle = _circles(own, leaders).checkpoint(eager=True)
+    circle = _circles(own, leaders)
     last = circle.select("leader", F.col("at").alias("root"), F.pmod(F.col("pos") + 1, "size").alias("pos"))
     ends = circle.join(last, ["leader", "pos"]).select(F.col("at").alias("to"), "root", (F.col("size") - 1).alias("around"))
     tails = _doubled(own.join(ends.select(F.col("to").alias("node")), "node", "left_anti"))
@@ -82,14 +80,14 @@ def follow_to_root(keys: DataFrame, links: DataFrame, key_cols: Sequence[str]) -
     before it and ``cycle`` is true.  Output: the key columns,
     ``root_<key>`` columns, ``depth`` (links followed) and ``cycle``.
     """
-    shared_root(keys.sparkSession)
     k = list(key_cols)
     nodes = keys.select(F.struct(*k).alias("node"))
     # One parent per key, and only parents that exist as keys.
     parents = links.groupBy(F.struct(*k).alias("node")).agg(
         F.min(F.struct(*[F.col(f"p_{c}").alias(c) for c in k])).alias("to"))
-    edges = (parents.join(nodes, "node", "left_semi").join(nodes.withColumnRenamed("node", "to"), "to", "left_semi")
-             .select("node", "to").checkpoint(eager=True))
+    edges = stage_copy(
+        parents.join(nodes, "node", "left_semi").join(nodes.withColumnRenamed("node", "to"), "to", "left_semi")
+        .select("node", "to"), "chain_links")
     ways = _doubled(edges)
     found = ways.where("NOT loops").select("node", F.col("to").alias("root"), F.col("steps").alias("depth"),
                                            F.lit(False).alias("cycle"))

@@ -33,8 +33,8 @@ def test_random_links_with_circles(spark):
 
 def test_a_long_chain_and_a_long_circle_take_few_rounds(spark, monkeypatch):
     rounds = []
-    whole = type(spark.range(1)).checkpoint
-    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: rounds.append(1) or whole(df, eager))
+    whole = chains.stage_copy
+    monkeypatch.setattr(chains, "stage_copy", lambda df, purpose: rounds.append(purpose) or whole(df, purpose))
     check(spark, {k: k + 1 for k in range(1000)}, range(1001))
     assert len(rounds) <= 13
     circle = {k: (k + 1) % 300 for k in range(300)} | {k: k - 1 for k in range(300, 420)}
