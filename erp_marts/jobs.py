@@ -57,6 +57,10 @@ def sales_out(spark: SparkSession, base: str, since="2024-01-01") -> DataFrame:
     return sales.sales_out(_t(spark, base), since)
 
 
+def quiet_customers(spark: SparkSession, base: str, as_of="2025-01-01", quiet_days=90) -> DataFrame:
+    return sales.quiet_customers(_t(spark, base), as_of, int(quiet_days))
+
+
 def salesperson_monthly_sales(spark: SparkSession, base: str) -> DataFrame:
     return sales.salesperson_monthly_sales(_t(spark, base))
 
@@ -391,6 +395,11 @@ def load_punches_incremental(spark: SparkSession, base: str, store: str | None =
 
 # -- checks, outboxes, streams, forecasts ------------------------------------
 
+def document_total_check(spark: SparkSession, base: str, since="2022-01-01", tolerance=1.5,
+                         store: str | None = None, buckets=64) -> DataFrame:
+    return quality.document_total_check(_t(spark, base), since, float(tolerance), store, int(buckets))
+
+
 def reconcile_doc_headers(spark: SparkSession, base: str, lo="2024-01-01", hi="2024-06-30",
                           cut="2024-06-30 23:59:59") -> DataFrame:
     return quality.reconcile_doc_headers(_t(spark, base), lo, hi, cut)

@@ -167,15 +167,31 @@ def customer_payment_days(t: Tables) -> DataFrame:
 # Ledger reports
 
 
+#: Parts into which the lines of one contra account are dealt.
+CONTRA_PARTS = 64
+
+
+def _digits_only(code: str) -> F.Column:
+    return F.col(code).rlike("^[0-9]+$")
+
+
 def journal_detail(t: Tables) -> DataFrame:
-    """Ledger lines with cleaned memos, cost dimensions, location, voucher label and contra name."""
+    """Ledger lines with cleaned memos, cost dimensions, location, voucher label and contra name.
+
+    A few contra accounts are on most lines.  They name no partner, so their lines are dealt
+    evenly in the partner join; a partner whose code has digits only is still found.
+    """
     types = code_names(t.code_lookups, "object_type", "type_code", "type_name")
     locations = warehouse_names(t.code_lookups).withColumnRenamed("whs_code", "profit_code")
-    contra = t.partners.select(F.col("card_code").alias("contra_act"), F.col("card_name").alias("contra_name"))
-    jl = t.journal_lines.withColumn("type_code", F.col("trans_type").cast("string"))
+    every_part = F.sequence(F.lit(0), F.lit(CONTRA_PARTS - 1))
+    contra = t.partners.select(F.col("card_code").alias("contra_act"), F.col("card_name").alias("contra_name"),
+                               F.explode(F.when(_digits_only("card_code"), every_part).otherwise(F.array(F.lit(0)))).alias("part"))
+    line_part = F.pmod(F.xxhash64("trans_id", "line_id"), F.lit(CONTRA_PARTS)).cast("int")
+    jl = (t.journal_lines.withColumn("type_code", F.col("trans_type").cast("string"))
+          .withColumn("part", F.when(_digits_only("contra_act"), line_part).otherwise(0)))
     return (jl.join(types, "type_code", "left")
             .join(locations, "profit_code", "left")
-            .join(contra, "contra_act", "left")
+            .join(contra, ["contra_act", "part"], "left")
             .select("trans_id", "line_id", "ref_date", "account", "short_name", "contra_act", "contra_name",
                     F.coalesce("debit", F.lit(0).cast("decimal(19,6)")).alias("debit"),
                     F.coalesce("credit", F.lit(0).cast("decimal(19,6)")).alias("credit"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ from erp_marts.operators.lookups import (
 )
 from erp_marts.operators.periods import join_windows
 from erp_marts.schemas import MONEY, TOTAL
+from erp_marts.sources.files import sql_file_query
 from erp_marts.sources.tables import Tables, as_date
 
+QUIET_CUSTOMERS_SQL = Path(__file__).resolve().parents[1] / "sql" / "quiet_customers.sql"
+
 #: House accounts that are not real customers: internal transfer and showroom
 #: accounts.  Orders leave out the first two, drafts all three.
 HOUSE_ACCOUNTS = ("C000000001", "C000000002", "C000000003")
@@ -397,6 +401,19 @@ def top_customers_by_region(t: Tables, k: int = 10) -> DataFrame:
             .select("region_name", "year", F.col("rank").cast("int"), "customer_code", "net"))
 
 
+def quiet_customers(t: Tables, as_of: str | dt.date = "2025-01-01", quiet_days: int = 90) -> DataFrame:
+    """Customers of the past year without an invoice in its last ``quiet_days`` days, to be called.
+
+    The report itself is kept as SQL, for those who maintain it without Python.
+    """
+    lines = invoiced_lines(t, ["card_code", "doc_date"]).select(
+        "family", "doc_entry", F.col("h_card_code").alias("card_code"), F.to_date("h_doc_date").alias("day"),
+        net_value().alias("net"))
+    names = t.partners.groupBy("card_code").agg(F.max("card_name").alias("card_name"))
+    return sql_file_query(t.spark, str(QUIET_CUSTOMERS_SQL), {"as_of": as_date(as_of), "quiet_days": quiet_days},
+                          lines=lines, partners=names)
+
+
 def open_order_backlog(t: Tables) -> DataFrame:
     """Open sales-order quantity, value, order count and oldest date per warehouse and item."""
     heads = t.current_headers(("order",)).filter(

@@ -98,7 +98,7 @@ def stage_documents_bucketed(t: Tables, headers_table: str, lines_table: str, as
     shuffling either table; see :meth:`Tables.from_staged_tables`.
     """
     for df, name in ((staged_headers(t, as_of, run_ts), headers_table), (staged_lines(t, as_of, run_ts), lines_table)):
-        (df.write.mode("overwrite").bucketBy(buckets, "family", "doc_entry")
+        (df.repartition(buckets, "family", "doc_entry").write.mode("overwrite").bucketBy(buckets, "family", "doc_entry")
          .sortBy("family", "doc_entry").saveAsTable(name))
 
 
@@ -220,6 +220,16 @@ def stage_customer_classes(t: Tables, run_ts=DEFAULT_RUN_TS, target: str | None
     return publish(customer_classes(t, run_ts), target, "stage_customer_classes")
 
 
+def import_sales_adjustments(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
+                             target: str | None = None) -> DataFrame:
+    """Replace the staged time-adjustment table with the sheet's CSV export at ``path``.
+
+    Columns are found by name, so the sheet may have more of them, in any order.
+    """
+    sheet = read_sheet(spark, path)
+    return stage_sales_adjust_time(Tables.from_frames(spark, sales_time_adjustments=sheet), run_ts, target)
+
+
 def typed_sales_adjustments(t: Tables) -> DataFrame:
     """The sales time-adjustment sheet with clean customer codes, dates and numbers; NULL where unreadable.
 

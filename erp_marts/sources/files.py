@@ -12,14 +12,15 @@ from erp_marts.functions.scalar import date_lit
 from erp_marts.sources.tables import as_date
 
 
-def sql_file_query(spark: SparkSession, path: str, params: dict | None = None) -> DataFrame:
+def sql_file_query(spark: SparkSession, path: str, params: dict | None = None, **frames: DataFrame) -> DataFrame:
     """Run the Spark SQL statement kept in a UTF-8 file with named parameters (``:as_of``).
 
     Parameters are bound, never formatted into the text, so a cutoff date
-    arrives as a typed literal and Catalyst can fold and push it down.
+    arrives as a typed literal and Catalyst can fold and push it down.  DataFrames
+    given by name stand for ``{name}`` in the text, so no views are left behind.
     """
     text = Path(path).read_text(encoding="utf-8")
-    return spark.sql(text, args=params or {})
+    return spark.sql(text, args=params or {}, **frames)
 
 
 def date_series(spark: SparkSession, start: str | dt.date, end: str | dt.date, name: str = "d") -> DataFrame:

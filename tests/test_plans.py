@@ -14,7 +14,7 @@ from erp_marts import jobs
 PURE_JOBS = [
     "sales_detail", "sales_detail_signed", "sales_reassignment", "sales_by_region_month", "sales_margin",
     "gross_margin_by_group_brand", "sales_out", "salesperson_monthly_sales", "top_customers_by_region",
-    "open_order_backlog", "return_rate_by_item", "approx_active_customers", "approx_line_value_quantiles",
+    "open_order_backlog", "quiet_customers", "return_rate_by_item", "approx_active_customers", "approx_line_value_quantiles",
     "sales_by_customer_class", "sales_vs_target_base", "target_attainment", "quarter_progress",
     "dealer_attainment_monthly", "dim_product", "dim_merchant", "dim_salesperson", "dim_warehouse",
     "dim_calendar", "partner_aging", "overdue_balances", "partner_balances", "partner_balance_check",
