@@ -1,12 +1,13 @@
 """Spans of personal data and secrets in texts.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers are found
-by their form and checked (address parts, check digit, number of digits).  Further spans,
-secrets and account numbers, have no sure form.  Several weak labelers vote on each
-candidate: its characters, a word list for what stands before it, and how it is set off.
-Expectation maximisation estimates each labeler's reliability from their agreement, and a
-logistic classifier trained on the resulting labels decides.  Both see only the counts of
-the few dozen possible vote patterns, which cover all candidates.
+by their form and checked (address parts, check digit, number of digits).  Further spans
+have no sure form: access tokens and keys, account numbers, passwords and people's names.
+Weak labelers vote on each candidate: patterns for its form and characters, word lists of
+names and token prefixes, and the words and marks around it.  Expectation maximisation
+estimates each labeler's reliability from their agreement, and a logistic classifier
+trained on the resulting labels decides, for each kind on its own.  Both see only the
+counts of the few dozen possible vote patterns, which cover all candidates.
 
 Results for odd input: a NULL text has no spans; repeated rows get the same spans; a text
 without candidates leaves the models alone; other columns are ignored.  Positions are code
@@ -22,6 +23,22 @@ from pyspark.sql import functions as F
 
 from erp_marts.llm.storage import stored
 
+#: Common first and family names of several languages, and what goes before names.
+FIRST_NAMES = (
+    "Ahmed|Aisha|Alexander|Alice|Andrew|Andrea|Angela|Anna|Anne|Anthony|Barbara|Carlos|Carmen|Catherine|Charles|"
+    "Christine|Christopher|Claire|Claudia|Daniel|David|Deborah|Diego|Dmitri|Edward|Elena|Elizabeth|Emily|Emma|Eric|"
+    "Fatima|Fernando|Francesco|Frank|Friedrich|George|Giulia|Giuseppe|Hannah|Hans|Helen|Henry|Ibrahim|Isabel|Ivan|"
+    "Jacques|James|Jean|Jennifer|Jessica|John|Jonathan|Joseph|Juan|Julia|Karen|Katharina|Kevin|Klaus|Laura|Linda|"
+    "Lisa|Louise|Lucas|Luis|Margaret|Maria|Marie|Mark|Martin|Mary|Matthew|Michael|Michelle|Miguel|Mohammed|Monika|"
+    "Nancy|Natalia|Nicolas|Olga|Oliver|Pablo|Patricia|Paul|Peter|Philippe|Pierre|Rachel|Richard|Robert|Sandra|Sarah|"
+    "Sergei|Sofia|Sophie|Stefan|Stephen|Steven|Susan|Thomas|Ursula|Victoria|William|Wolfgang|Yusuf").split("|")
+FAMILY_NAMES = (
+    "Ali|Anderson|Bauer|Becker|Bernard|Brown|Clark|Davis|Dubois|Durand|Fernandez|Ferrari|Fischer|Garcia|Gonzalez|"
+    "Harris|Hernandez|Hoffmann|Hussain|Ivanov|Jackson|Johnson|Jones|Khan|Kim|Kowalski|Laurent|Lee|Lewis|Lopez|Martin|"
+    "Martinez|Meyer|Miller|Moore|Moreau|Mueller|Nguyen|Patel|Perez|Petrov|Petit|Popov|Ramirez|Robinson|Rodriguez|"
+    "Rossi|Russo|Sanchez|Schmidt|Schneider|Schulz|Singh|Smith|Taylor|Thomas|Thompson|Torres|Wagner|Walker|Weber|"
+    "White|Williams|Wilson|Wright|Young").split("|")
+
 #: Patterns of each kind, in the order in which spans are listed.  Lookbehinds and
 #: possessive quantifiers only keep long runs of one character linear.
 PATTERNS = {
@@ -31,29 +48,45 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
     "account": r"(?<![A-Za-z0-9+.])[0-9](?:[ .-]?[0-9]){8,}+(?![A-Za-z])",
+    "password": r"""(?<=[=:\s"'])(?<=(?i:password|passwd|passphrase|pwd)\s?[=:]\s?["']?)[^\s"',;]{4,19}+(?![^\s"',;])""",
+    "person": rf"(?<![\p{{L}}'-])(?:{'|'.join(FIRST_NAMES)})(?: \p{{Lu}}[\p{{L}}'-]++){{1,3}}+",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-#: Words before a value that speak for private data.
-CUES = ("token", "key", "secret", "password", "passwd", "pwd", "bearer", "auth", "account",
-        "iban", "phone", "tel", "call", "card", "passport", "ssn", "id")
+#: Words before a value that speak for private data, by kind.
+CUES = {
+    "secret": "token|key|secret|password|passwd|passphrase|pwd|bearer|auth|authorization|credentials|cookie|session|id",
+    "account": "account|acct|iban|konto|compte|cuenta|phone|tel|mobile|call|fax|card|passport|ssn|tax|insurance|patient|id",
+    "password": "user|username|login|email|account|root|admin|my|your",
+    "person": "mr|mrs|ms|dr|prof|herr|frau|mme|sr|sra|name|contact|dear|from|regards|signed|patient|customer|by|called|attn",
+}
+
+#: What each kind looks like when a form or list speaks for it.  Tokens of well-known issuers
+#: have prefixes, and hashes as well as keys have fixed lengths.
+FORMS = {
+    "secret": r"^(?:sk|pk|rk|ghp|gho|xoxb|xoxp|glpat|AKIA|AIza|eyJ)[A-Za-z0-9_-]+$"
+              r"|^(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64})$",
+    "account": r"^(?:[0-9]{9,12}|[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:[0-9]{4} ){3,}[0-9]{1,4})$",
+    "password": r"[0-9!#$%&*+?@^_~-]",
+    "person": rf" (?:{'|'.join(FAMILY_NAMES)})$",
+}
 
 #: Characters kept on either side of a span.
 CONTEXT = 24
 
-_VOTES = ("mixed", "varied", "cued", "set_off")
+_VOTES = ("formed", "mixed", "varied", "cued", "set_off")
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
     """Every pattern match in the different texts, with its place and what is around it."""
     text = F.coalesce("text", F.lit(""))
-    needed = {"email": "@", "phone": "+"}
+    needed = {"email": text.contains("@"), "phone": text.contains("+"), "password": text.rlike("(?i)passw|passphrase|pwd")}
     found = []
     for kind, pattern in PATTERNS.items():
         pieces = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"),
                           F.split(text, pattern, -1).alias("p"))
         if kind in needed:
-            pieces = F.when(text.contains(needed[kind]), pieces)
+            pieces = F.when(needed[kind], pieces)
         spans = F.transform(F.array(pieces), lambda x: F.transform(x.m, lambda m, i: F.struct(
             i.alias("i"), m.alias("value"), F.length(x.p[i]).alias("gap"),
             F.right(x.p[i], F.lit(CONTEXT)).alias("before"),
@@ -87,13 +120,21 @@ def _valid() -> Column:
 def _with_votes(spans: DataFrame) -> DataFrame:
     """One column of 0 or 1 for each labeler."""
     vote = lambda condition: F.coalesce(condition, F.lit(False)).cast("int")
-    cue = rf"(?i)\b(?:{'|'.join(CUES)})\b[^\n]{{0,12}}$"
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    by_kind = lambda conditions: F.coalesce(*[F.when(F.col("kind") == kind, c) for kind, c in conditions.items()])
+    cue = {kind: before.rlike(rf"(?i)\b(?:{words})\b[^\n]{{0,12}}$") for kind, words in CUES.items()}
+    mixed = {
+        "secret": value.rlike("[0-9].*[A-Za-z].*[0-9]"),
+        "account": F.length(F.regexp_replace(value, "[^0-9]", "")).between(9, 18),
+        "password": value.rlike("[A-Za-z]") & value.rlike("[^A-Za-z]"),
+        "person": F.size(F.split(value, " ")).between(2, 3),
+    }
     return (spans
-            .withColumn("mixed", vote(F.when(F.col("kind") == "secret", F.col("value").rlike("[0-9].*[A-Za-z].*[0-9]"))
-                                      .otherwise(F.length(F.regexp_replace("value", "[^0-9]", "")).between(9, 18))))
-            .withColumn("varied", vote(F.size(F.array_distinct(F.split("value", ""))) >= 7))
-            .withColumn("cued", vote(F.col("before").rlike(cue)))
-            .withColumn("set_off", vote(F.col("before").rlike(r"[=:]\s*[\"']?$") | F.col("after").rlike("^[\"']"))))
+            .withColumn("formed", vote(by_kind({kind: value.rlike(form) for kind, form in FORMS.items()})))
+            .withColumn("mixed", vote(by_kind(mixed)))
+            .withColumn("varied", vote(F.size(F.array_distinct(F.split(value, ""))) >= 7))
+            .withColumn("cued", vote(by_kind(cue)))
+            .withColumn("set_off", vote(before.rlike(r"[=:]\s*[\"']?$") | after.rlike("^[\"'<(,]"))))
 
 
 def reliabilities(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -165,9 +206,11 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     base = F.col("kind").isin(*BASE_KINDS)
     span = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("text"))
     listed = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: s.text), ",")
-    found = private_spans(docs).groupBy("text_key").agg(
+    # Stored before the join, which then can split the rows of a text with very many copies.
+    found = stored(private_spans(docs).groupBy("text_key").agg(
         *[F.count(F.when(F.col("kind") == kind, 1)).alias(f"n_{kind}") for kind in BASE_KINDS],
-        listed(F.collect_list(F.when(base, span))).alias("base"), listed(F.collect_list(span)).alias("spans"))
+        listed(F.collect_list(F.when(base, span))).alias("base"), listed(F.collect_list(span)).alias("spans")),
+                   "found")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
     return keyed.join(found, "text_key", "left").select(
         "doc_id", *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
