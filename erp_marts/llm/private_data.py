@@ -49,7 +49,7 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
     "account": r"(?<![A-Za-z0-9+.])[0-9](?:[ .-]?[0-9]){8,}+(?![A-Za-z])",
     "password": r"""(?<=[=:\s"'])(?<=(?i:password|passwd|passphrase|pwd)\s?[=:]\s?["']?)[^\s"',;]{4,19}+(?![^\s"',;])""",
-    "person": rf"(?<![\p{{L}}'-])(?:{'|'.join(FIRST_NAMES)})(?: \p{{Lu}}[\p{{L}}'-]++){{1,3}}+",
+    "person": rf"(?=[A-Z])(?<![\p{{L}}'-])(?:{'|'.join(FIRST_NAMES)})(?: \p{{Lu}}[\p{{L}}'-]++){{1,3}}+",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 
