@@ -93,13 +93,31 @@ def released_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return spark.table(_set_table(store, live[0], name))
 
 
-def release_night(t: Tables, as_of: str | dt.date, store: str, keep: int = 2) -> None:
+def _drop_sets(spark: SparkSession, store: str, but: list[str]) -> None:
+    """Drop the tables of all sets of ``store`` but some."""
+    for row in spark.sql(f"SHOW TABLES LIKE '{store}_set_*'").collect():
+        if not any(row.tableName.startswith(_set_table(store, s, "")) for s in but):
+            spark.sql(f"DROP TABLE {quoted(row.tableName)}")
+
+
+def _with_clean_documents(t: Tables, store: str, table_set: str) -> Tables:
+    """The same tables over the clean documents of a set, which are stored when first asked for."""
+    headers, lines = (_set_table(store, table_set, name) for name in ("doc_headers", "doc_lines"))
+    if not t.spark.catalog.tableExists(lines):
+        staging.clean_documents(t, headers, lines)
+    return t.with_clean_documents(t.spark.table(headers), t.spark.table(lines))
+
+
+def release_night(t: Tables, as_of: str | dt.date, store: str, keep: int = 2, clean_set: str | None = None) -> None:
     """Build all tables of a night as a new set and let readers see it, then drop old sets.
 
     The set becomes the live one when its rows are appended to ``<store>_releases``, which is a
     single file and so a single step.  A night with an empty table is refused, and one that
     stops on the way leaves no row: readers keep the set they had.  The next night drops what
     was left behind.  A night that is live already is not built again.
+
+    All tables are built from documents that are cleaned once.  Nights over the same extracts
+    share them if they name one ``clean_set``; it stays until a night without it.
     """
     spark, as_of = t.spark, as_date(as_of)
     before = _releases(spark, store)
@@ -112,16 +130,15 @@ def release_night(t: Tables, as_of: str | dt.date, store: str, keep: int = 2) ->
         df.write.saveAsTable(_set_table(store, table_set, name))
         return spark.table(_set_table(store, table_set, name))
 
-    built = build_tables(t, as_of, as_timestamp(as_of), save)
+    clean = _with_clean_documents(t, store, clean_set or uuid.uuid4().hex[:12])
+    built = build_tables(clean, as_of, as_timestamp(as_of), save)
     rows = {name: df.count() for (_, name), df in built.items()}
     number = max((r.number for r in before), default=0) + 1
     published = table_set if all(rows.values()) else None
     (spark.createDataFrame([(number, as_of, name, n, published) for name, n in rows.items()], RELEASES)
      .coalesce(1).write.mode("append").saveAsTable(f"{store}_releases"))
     stored = _stored_sets(_releases(spark, store), keep)
-    for row in spark.sql(f"SHOW TABLES LIKE '{store}_set_*'").collect():
-        if not any(row.tableName.startswith(_set_table(store, s, "")) for s in stored):
-            spark.sql(f"DROP TABLE {quoted(row.tableName)}")
+    _drop_sets(spark, store, [*stored, clean_set] if clean_set else stored)
 
 
 def warehouse_release(t: Tables, nights: Iterable[str | dt.date], store: str | None = None, keep: int = 2) -> DataFrame:
@@ -131,10 +148,12 @@ def warehouse_release(t: Tables, nights: Iterable[str | dt.date], store: str | N
     was ``refused`` if one of its tables had no rows.
     """
     store = store or f"warehouse_{uuid.uuid4().hex[:12]}"
+    clean_set = uuid.uuid4().hex[:12]
     for night in nights:
-        release_night(t, night, store, keep)
+        release_night(t, night, store, keep, clean_set)
     releases = _releases(t.spark, store)
     stored = _stored_sets(releases, keep)
+    _drop_sets(t.spark, store, stored)
 
     def state(table_set: str | None) -> str:
         if table_set is None:

@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from erp_marts.operators.lookups import product_lookup
-from erp_marts.plans import finance, nightly, sales, service
+from erp_marts.plans import finance, nightly, sales, service, staging
 from erp_marts.sources.tables import Tables
 from tests.builders import LOOKUPS, tables
 
@@ -90,3 +90,18 @@ def test_readers_see_whole_sets_only(spark, sf0001, monkeypatch):
     assert states(again)["2025-01-04"] == "live" and states(again)["2025-01-01"] == "kept"
     assert spark.sql(f"SHOW TABLES LIKE '{store}_set_*'").count() == sets
     assert nightly.warehouse_release(t, ["2025-01-04"], store).collect() == again.collect()
+
+
+def test_nights_share_documents_that_are_cleaned_once(spark, sf0001, monkeypatch):
+    store, seen = f"release_case_{uuid.uuid4().hex[:8]}", []
+
+    def build(t, as_of, run_ts, keep):
+        seen.append((t.doc_headers.inputFiles(), t.doc_lines.inputFiles()))
+        for df in (staging.staged_headers(t, as_of), staging.staged_lines(t, as_of)):
+            assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        return {}
+
+    monkeypatch.setattr(nightly, "build_tables", build)
+    nightly.warehouse_release(Tables(spark, sf0001), ["2024-11-01", "2024-12-01"], store)
+    assert len(seen) == 2 and seen[0] == seen[1]
+    assert spark.sql(f"SHOW TABLES LIKE '{store}_set_*'").count() == 0
