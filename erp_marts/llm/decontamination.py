@@ -50,7 +50,10 @@ MIN_COMMON_WITH_ANSWER = 0.6
 #: Passages searched in one pass over the documents; it bounds what is sent to executors.
 BLOCK_PASSAGES = 5_000
 
-TEXT_BYTES = 2_000_000
+#: Text worked on at once, and steps whose windows are compared at once.  Together they bound a
+#: worker's memory, however long a text is or how many dimensions there are.
+TEXT_BYTES = 500_000
+BLOCK_STEPS = 8_192
 
 #: A blank for every ASCII character but letters and digits.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -195,6 +198,28 @@ def _contains(region: np.ndarray, words: np.ndarray) -> bool:
     return bool((views == words).all(1).any())
 
 
+def _near_passages(index: Index, at: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray,
+                   low: int) -> tuple[np.ndarray, np.ndarray]:
+    """Steps from ``low`` on, up to a block of them, with each passage that their window is near to."""
+    # The windows of a block's last steps reach into the next block.
+    block = slice(low, low + BLOCK_STEPS + WINDOW // STEP - 1)
+    starts, ends, owner = starts[block], ends[block], owner[block]
+    # Coordinates of each step's words, one word of all steps at a time.
+    sums = np.zeros((len(starts), index.basis.shape[1]), np.float32)
+    for k in range(STEP):
+        sums += index.basis[at[np.where(starts + k < ends, starts + k, len(at) - 1)]]
+    windows = sums[:BLOCK_STEPS].copy()
+    for k in range(1, WINDOW // STEP):
+        same = np.flatnonzero(owner[k:] == owner[:-k])
+        same = same[same < len(windows)]
+        windows[same] += sums[same + k]
+    length = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
+    product = windows @ index.latent.T
+    place, item = np.nonzero(product >= index.least_product)
+    close = product[place, item] >= MIN_COSINE * length[place]
+    return low + place[close], item[close]
+
+
 def _search(index: Index, found: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """Text, passage, first word and common share of every match."""
     counts = np.diff(before)
@@ -204,22 +229,11 @@ def _search(index: Index, found: np.ndarray, before: np.ndarray) -> Iterator[tup
     starts = before[owner] + (np.arange(first_step[-1]) - first_step[owner]) * STEP
     if not len(starts):
         return
-    at = _places(index.words, found)
-    # Coordinates of each step's words, one word of all steps at a time; past a text's end are zeros.
-    at = np.append(at, len(index.words))
+    # Past a text's end all coordinates are zeros.
+    at = np.append(_places(index.words, found), len(index.words))
     ends = before[owner + 1]
-    sums = np.zeros((len(starts), index.basis.shape[1]), np.float32)
-    for k in range(STEP):
-        sums += index.basis[at[np.where(starts + k < ends, starts + k, len(at) - 1)]]
-    windows = sums.copy()
-    for k in range(1, WINDOW // STEP):
-        same = np.flatnonzero(owner[k:] == owner[:-k]) if k < len(owner) else np.empty(0, int)
-        windows[same] += sums[same + k]
-    length = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
-    product = windows @ index.latent.T
-    place, item = np.nonzero(product >= index.least_product)
-    close = product[place, item] >= MIN_COSINE * length[place]
-    place, item = place[close], item[close]
+    near = [_near_passages(index, at, starts, ends, owner, low) for low in range(0, len(starts), BLOCK_STEPS)]
+    place, item = (np.concatenate(part) for part in zip(*near, strict=True))
     best: dict[tuple[int, int], tuple[float, int]] = {}
     for p, i in zip(place.tolist(), item.tolist(), strict=True):
         passage, text = index.passages[i], int(owner[p])

@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +187,27 @@ def test_short_passages_are_found_among_many_long_ones(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(300, 312)]
 
 
+def test_long_texts_are_searched_in_little_memory(monkeypatch):
+    # 200 passages of 40 words each, every one with a dimension of its own, in a text of 300,000 words.
+    words = np.arange(8_000, dtype=np.uint64)
+    basis = np.append(np.repeat(np.eye(200, dtype=np.float32), 40, 0), np.zeros((1, 200), np.float32), 0)
+    passages = np.split(words, 200)
+    index = decontamination.Index(words, np.ones(8_001, np.float32), basis, list(range(200)), passages,
+                                  [x[-5:] for x in passages], np.eye(200, dtype=np.float32), np.full(200, 8.0))
+    text = np.arange(10_000, 310_000, dtype=np.uint64)
+    for i, passage in enumerate(passages):
+        text[1_497 * i:1_497 * i + 40] = passage
+    before = np.array([0, 100_000, 300_000])
+    tracemalloc.start()
+    found = sorted(decontamination._search(index, text, before))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [i for _, i, _, _ in sorted(found, key=lambda x: x[1])] == list(range(200))
+    assert peak < 64e6
+    monkeypatch.setattr(decontamination, "BLOCK_STEPS", 50)
+    assert sorted(decontamination._search(index, text, before)) == found
+
+
 @pytest.mark.parametrize(("crowd", "at_once"), [(256, 200_000), (2, 300)])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowd, at_once):
     monkeypatch.setattr(repeats, "CROWD", crowd)
